@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.casting import binary_label, is_missing
 from tablewright.operators import classifiers, features, knn, metrics, validation
-from tablewright.plans.churn import typed_churn
+from tablewright.plans.churn import DUCK_TOTAL_CHARGES, typed_churn
 from tablewright.plans.tables import (
     CATEGORICAL,
     KEY,
@@ -305,3 +305,66 @@ def confusion_matrix(spark: SparkSession, table_dir: str) -> DataFrame:
     preds = _written(spark, knn_classifier(spark, table_dir), "knn-predictions")
     preds = preds.withColumn("model_name", F.lit("knn_5"))
     return metrics.confusion_matrix(preds)
+
+
+# --- brute-force statement of the kNN answer ------------------------------------------
+
+_CAT_FILLED = ",\n    ".join(f"coalesce({c}, 'U') AS c{i}" for i, c in enumerate(CATEGORICAL))
+_NUM_FILLED = ",\n    ".join(
+    [
+        f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END AS n{i}"
+        for i, c in enumerate(NUMERIC[:3])
+    ]
+    + ["coalesce(CASE WHEN isnan(tc) THEN NULL ELSE tc END, 0.0) AS n3"]
+)
+_RANGES = ", ".join(f"min(n{i}) AS lo{i}, max(n{i}) AS hi{i}" for i in range(4))
+_SCALED = ", ".join(
+    f"CASE WHEN hi{i} = lo{i} THEN 0.0 ELSE (n{i} - lo{i}) / (hi{i} - lo{i}) END AS s{i}" for i in range(4)
+)
+_DUMMY_D2 = " + ".join(f"CAST(q.c{i} <> t.c{i} AS INTEGER)" for i in range(len(CATEGORICAL)))
+_NUM_D2 = " + ".join(f"(q.s{i} - t.s{i}) * (q.s{i} - t.s{i})" for i in range(4))
+
+# Every query row against every other-fold row, in DuckDB; the distance is summed in the
+# same order as the Spark job (dummy blocks first, then numbers in column order).
+KNN_CLASSIFIER_SQL = f"""
+WITH typed AS (
+  SELECT *, {{total_charges}} AS tc FROM churn_accounts
+), base AS (
+  SELECT row_number() OVER () AS rid, customerID,
+    CAST(CASE WHEN Churn = 'Yes' THEN 1 ELSE 0 END AS INTEGER) AS label,
+    CAST(CAST('0x' || substr(md5('42:' || customerID), 1, 8) AS BIGINT) % 5 AS INTEGER) AS fold,
+    {_CAT_FILLED},
+    {_NUM_FILLED}
+  FROM typed
+), rng AS (SELECT {_RANGES} FROM base),
+scaled AS (SELECT base.*, {_SCALED} FROM base, rng),
+pairs AS (
+  SELECT q.rid, q.customerID, q.label, q.fold, t.customerID AS tkey, t.label AS tlabel,
+         sqrt(CAST(2 * ({_DUMMY_D2}) AS DOUBLE) + {_NUM_D2}) AS d
+  FROM scaled q JOIN scaled t ON q.fold <> t.fold
+), keyed AS (
+  SELECT *, CASE WHEN d = 0 THEN 0.0 ELSE round(d, 11 - CAST(floor(log10(d)) AS INTEGER)) END AS dk
+  FROM pairs
+), top AS (
+  SELECT * FROM keyed
+  QUALIFY row_number() OVER (PARTITION BY rid ORDER BY dk, tkey, tlabel) <= 5
+)
+SELECT customerID, label, fold,
+       CAST(CASE WHEN 2 * sum(tlabel) > count(*) THEN 1 ELSE 0 END AS INTEGER) AS prediction
+FROM top GROUP BY rid, customerID, label, fold
+""".replace("{total_charges}", DUCK_TOTAL_CHARGES)
+ACCURACY_SQL = f"""
+SELECT 'knn_5' AS model_name, CAST(count(*) AS BIGINT) AS n,
+       CAST(count_if(label = prediction) AS BIGINT) AS n_correct,
+       count_if(label = prediction) / count(*) AS accuracy
+FROM ({KNN_CLASSIFIER_SQL})
+"""
+CONFUSION_MATRIX_SQL = f"""
+WITH p AS ({KNN_CLASSIFIER_SQL}),
+classes AS (SELECT label AS c FROM p UNION SELECT prediction FROM p)
+SELECT 'knn_5' AS model_name, a.c AS actual, b.c AS predicted,
+       CAST(count(p.label) AS BIGINT) AS n
+FROM classes a CROSS JOIN classes b
+LEFT JOIN p ON p.label = a.c AND p.prediction = b.c
+GROUP BY a.c, b.c
+"""
