@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -33,6 +34,8 @@ def duck(table_dir: str, sql: str) -> DuckResult:
 def _norm(v):
     if v is None:
         return ("\0null",)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return ("\0nan",)
