@@ -209,6 +209,25 @@ def knn_classifier(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame
     return _with_rows(prepared, classifiers.out_of_fold_predictions(prepared, spec, FOLDS))
 
 
+def knn_classifier_approx(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame:
+    """Out-of-fold kNN with bucketed (approximate) neighbour search.
+
+    Rows whose buckets hold no other-fold candidate get the majority label of all rows.
+    """
+    prepared = prepare(spark, table_dir)
+    table = prepared.table
+    queries = table.select(F.lit(0).alias("problem"), F.col("row_id").alias("qid"), "fold", "codes", "nums")
+    candidates = table.select(
+        F.lit(0).alias("problem"), F.col("row_id").alias("cid"), F.col(KEY).alias("key"), "label", "fold", "codes", "nums"
+    )
+    neighbours = knn.approximate_neighbours(queries, candidates, k, n_codes=len(CATEGORICAL))
+    pred = knn.vote(neighbours).select(F.col("qid").alias("row_id"), "prediction")
+    majority = table.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
+    return table.join(pred, "row_id", "left").select(
+        KEY, "label", "fold", F.coalesce("prediction", F.lit(majority)).cast("int").alias("prediction")
+    )
+
+
 def cross_val_predict(spark: SparkSession, table_dir: str) -> DataFrame:
     return predictions_for_spec(spark, table_dir, "knn_5")
 
