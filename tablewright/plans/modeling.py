@@ -210,7 +210,7 @@ def knn_classifier(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame
 
 
 def knn_classifier_approx(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame:
-    """Out-of-fold kNN with bucketed (approximate) neighbour search.
+    """Out-of-fold kNN searching only each row's own block and, if that is short, its ring.
 
     Rows whose buckets hold no other-fold candidate get the majority label of all rows.
     """
@@ -220,7 +220,7 @@ def knn_classifier_approx(spark: SparkSession, table_dir: str, k: int = 5) -> Da
     candidates = table.select(
         F.lit(0).alias("problem"), F.col("row_id").alias("cid"), F.col(KEY).alias("key"), "label", "fold", "codes", "nums"
     )
-    neighbours = knn.approximate_neighbours(queries, candidates, k, n_codes=len(CATEGORICAL))
+    neighbours = knn.nearest_neighbours(queries, candidates, k, approximate=True)
     pred = knn.vote(neighbours).select(F.col("qid").alias("row_id"), "prediction")
     majority = table.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
     return table.join(pred, "row_id", "left").select(
