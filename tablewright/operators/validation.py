@@ -10,6 +10,7 @@ single-partition sort: keys are bucketed by the top 16 bits of the hash, bucket
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,17 +62,22 @@ def cross_val_predict(
     fit_predict: Callable[[DataFrame, DataFrame], DataFrame],
     fold_col: str = "fold",
     k: int = 5,
+    parallel_fits: int = 5,
 ) -> DataFrame:
     """Out-of-fold predictions: for each fold, fit on the other folds and predict this one.
 
     ``fit_predict(train, test)`` returns ``test`` with a ``prediction`` column. Each fit
-    is its own distributed job; the held-out fold never reaches its model.
+    is its own distributed job; the held-out fold never reaches its model. Up to
+    ``parallel_fits`` fits are submitted at once from driver threads.
     """
-    parts = []
-    for f in range(k):
+    def one_fold(f: int) -> DataFrame:
         train = df.where(F.col(fold_col) != F.lit(f))
         test = df.where(F.col(fold_col) == F.lit(f))
-        parts.append(fit_predict(train, test))
+        return fit_predict(train, test)
+
+    # Folds are independent: submit their fits together so small fits share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, min(k, parallel_fits))) as pool:
+        parts = list(pool.map(one_fold, range(k)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
