@@ -3,7 +3,7 @@
 The preparation recipe, in order: cast TotalCharges to a number, encode the label, set the
 key and label aside, fill categorical NULLs with 'U' and numeric NULL/NaN with 0, one-hot
 encode categories (sorted, none dropped), min-max scale numbers, and put the dummies
-before the scaled numbers. Fitting uses all rows, as the comparison it reproduces does;
+before the scaled numbers. Fitting uses all rows by default;
 :func:`cross_val_predict_refit` refits per fold so held-out rows cannot leak.
 
 Jobs that fit several models write the prepared table once to the shared folder and
