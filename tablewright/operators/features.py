@@ -39,13 +39,15 @@ def fit_categories(
         F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])
     ).alias("p")
     distinct = df.select(pairs).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
-    sizes = {r["c"]: r["n"] for r in distinct.groupBy("c").count().withColumnRenamed("count", "n").collect()}
-    too_many = {c: n for c, n in sizes.items() if n > max_categories}
-    if too_many:
-        raise ValueError(f"columns with more than {max_categories} categories: {too_many}")
+    # One scan; at most one row past the allowed total ever reaches the driver.
+    cap = max_categories * len(columns)
+    rows = distinct.limit(cap + 1).collect()
     found: dict[str, list[str]] = {c: [] for c in columns}
-    for row in distinct.collect():
+    for row in rows:
         found[row["c"]].append(row["v"])
+    too_many = {c: len(v) for c, v in found.items() if len(v) > max_categories}
+    if too_many or len(rows) > cap:
+        raise ValueError(f"columns with more than {max_categories} categories: {too_many or 'several'}")
     # Python string order is code-point order, the same as Spark's binary string order.
     return {c: sorted(vals) for c, vals in found.items()}
 
