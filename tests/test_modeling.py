@@ -214,3 +214,16 @@ def test_knn_with_gridded_blocks_matches_brute_force(spark, small_dir, cell_rows
     pred = knn.vote(nn).select(F.col("qid").alias("row_id"), "prediction")
     got = prepared.join(pred, "row_id").select("customerID", "label", "fold", "prediction")
     assert_same_rows(got, duck(small_dir, modeling.KNN_CLASSIFIER_SQL))
+
+
+def test_approximate_knn_predicts_every_row_of_separable_data(spark):
+    df = _separable(spark)
+    queries = df.select(F.lit(0).alias("problem"), F.col("row_id").alias("qid"), "fold", "codes", "nums")
+    cands = df.select(
+        F.lit(0).alias("problem"), F.col("row_id").alias("cid"), F.col("customerID").alias("key"),
+        "label", "fold", "codes", "nums",
+    )
+    pred = knn.vote(knn.nearest_neighbours(queries, cands, 5, approximate=True))
+    joined = pred.join(df, pred.qid == df.row_id)
+    assert joined.count() == 100
+    assert joined.where(F.col("label") != F.col("prediction")).count() == 0
