@@ -126,6 +126,15 @@ class FittedFeatures:
         """Compact form of the dummies: one category index per categorical column."""
         return F.array(*[category_code(c, self.categories[c]) for c in self.categorical])
 
+    def features_from_codes(self, codes: str = "codes", nums: str = "nums") -> Column:
+        """The feature array rebuilt from the compact ``codes`` and scaled ``nums`` columns."""
+        dummies = [
+            F.when(F.col(codes)[j] == F.lit(i), F.lit(1.0)).otherwise(F.lit(0.0))
+            for j, c in enumerate(self.categorical)
+            for i in range(len(self.categories[c]))
+        ]
+        return F.array(*dummies, *[F.col(nums)[j] for j in range(len(self.numeric))])
+
 
 def fill_features(df: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     return fill_numeric(fill_categorical(df, categorical), numeric)

@@ -47,22 +47,31 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, table_dir: str, persist: bool = True) -> Prepared:
-    """Fit the recipe on all rows and (optionally) write the prepared rows once."""
+    """Fit the recipe on all rows and (optionally) write the prepared rows once.
+
+    The written copy holds the compact form (category codes and scaled numbers); the
+    dense ``features`` array is rebuilt from it on read, which is cheaper than storing it.
+    """
     filled = filled_churn(spark, table_dir)
     fitted = features.fit_features(filled, CATEGORICAL, NUMERIC)
-    table = filled.select(
+    base = [
         F.monotonically_increasing_id().alias("row_id"),
         KEY,
         binary_label(TARGET, POSITIVE).alias("label"),
         validation.hash_fold(KEY, FOLDS, SEED).alias("fold"),
-        fitted.features().alias("features"),
-        fitted.codes().alias("codes"),
-        F.array(*fitted.scaled()).alias("nums"),
-    )
-    if persist:
-        path = new_run_dir(spark, "prepared")
-        table.write.parquet(path)
-        table = spark.read.parquet(path)
+    ]
+    if not persist:
+        table = filled.select(
+            *base,
+            fitted.features().alias("features"),
+            fitted.codes().alias("codes"),
+            F.array(*fitted.scaled()).alias("nums"),
+        )
+        return Prepared(table, fitted)
+    path = new_run_dir(spark, "prepared")
+    filled.select(*base, fitted.codes().alias("codes"), F.array(*fitted.scaled()).alias("nums")).write.parquet(path)
+    table = spark.read.parquet(path)
+    table = table.select("row_id", KEY, "label", "fold", fitted.features_from_codes().alias("features"), "codes", "nums")
     return Prepared(table, fitted)
 
 

@@ -227,3 +227,9 @@ def test_approximate_knn_predicts_every_row_of_separable_data(spark):
     joined = pred.join(df, pred.qid == df.row_id)
     assert joined.count() == 100
     assert joined.where(F.col("label") != F.col("prediction")).count() == 0
+
+
+def test_features_rebuilt_from_codes_equal_direct_features(spark, small_dir):
+    direct = modeling.prepare(spark, small_dir, persist=False).table.select("customerID", "features")
+    stored = modeling.prepare(spark, small_dir, persist=True).table.select("customerID", "features")
+    assert direct.exceptAll(stored).count() == 0 and stored.exceptAll(direct).count() == 0
