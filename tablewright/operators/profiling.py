@@ -230,9 +230,11 @@ def _double_text(x: Column) -> Column:
 def column_profile(df: DataFrame) -> DataFrame:
     """Type, NULLs, NaNs, exact distinct count and most frequent value of every column.
 
-    One job: each row is unpivoted into ``(position, value)`` pairs, aggregated to one row
-    per distinct value (partial aggregation collapses repeats before the shuffle), then to
-    one row per column. Ties for the most frequent value go to the smallest value.
+    One job: each row is unpivoted into ``(position, text, number)`` pairs (text for string
+    columns, number for floating ones), aggregated to one row per distinct value (partial
+    aggregation collapses repeats before the shuffle), then to one row per column. Numbers
+    are written as text only once per distinct value. Ties for the most frequent value go
+    to the smallest value.
     """
     fields = df.schema.fields
     pairs = []
@@ -242,18 +244,18 @@ def column_profile(df: DataFrame) -> DataFrame:
         pairs.append(
             F.struct(
                 F.lit(i + 1).alias("position"),
-                (_double_text(col) if is_double else col.cast("string")).alias("text"),
+                (F.lit(None).cast("string") if is_double else col.cast("string")).alias("s"),
                 (col.cast("double") if is_double else F.lit(None).cast("double")).alias("num"),
-                (F.isnan(col) if is_double else F.lit(False)).alias("nan"),
             )
         )
     values = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    per_value = values.groupBy("position", "text", "num", "nan").agg(F.count(F.lit(1)).alias("cnt"))
+    per_value = values.groupBy("position", "s", "num").agg(F.count(F.lit(1)).alias("cnt"))
+    per_value = per_value.withColumn("text", F.coalesce(F.col("s"), _double_text(F.col("num"))))
     known = F.col("text").isNotNull()
     profile = per_value.groupBy("position").agg(
         F.sum("cnt").alias("n_rows"),
         F.sum(F.when(~known, F.col("cnt")).otherwise(0)).alias("n_null"),
-        F.sum(F.when(F.col("nan"), F.col("cnt")).otherwise(0)).alias("n_nan"),
+        F.sum(F.when(F.isnan("num"), F.col("cnt")).otherwise(0)).alias("n_nan"),
         F.count_if(known).alias("n_distinct"),
         F.min_by(
             F.struct("text", "cnt"),

@@ -15,6 +15,7 @@ from tablewright.functions.casting import binary_label, indicator, strict_double
 from tablewright.operators import profiling, projections
 from tablewright.plans.tables import (
     CATEGORICAL,
+    CHURN_SCHEMA_DDL,
     KEY,
     NUMERIC,
     POSITIVE,
@@ -249,6 +250,26 @@ def missing_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return profiling.missing_counts(typed_churn(spark, table_dir), order)
 
 
+def _profile_sql(position: int, column: str, data_type: str) -> str:
+    is_double = data_type == "double"
+    text = "CASE WHEN isnan(v) THEN 'NaN' ELSE CAST(v AS VARCHAR) END" if is_double else "v"
+    nan = f"count_if(isnan({column}))" if is_double else "0"
+    return f"""SELECT {position} AS position, '{column}' AS column_name, '{data_type}' AS data_type,
+       CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count({column}) AS BIGINT) AS n_null,
+       CAST({nan} AS BIGINT) AS n_nan, CAST(count(DISTINCT {column}) AS BIGINT) AS n_distinct,
+       (SELECT {text} FROM (SELECT {column} AS v, count(*) AS n FROM churn_accounts
+          WHERE {column} IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)) AS top_value,
+       (SELECT CAST(max(n) AS BIGINT) FROM (SELECT count(*) AS n FROM churn_accounts
+          WHERE {column} IS NOT NULL GROUP BY {column})) AS top_count
+FROM churn_accounts"""
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_sql(i + 1, part.split()[0], part.split()[1])
+    for i, part in enumerate(p.strip() for p in CHURN_SCHEMA_DDL.split(","))
+)
+
+
 def column_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     return profiling.column_profile(churn_accounts(spark, table_dir))
 

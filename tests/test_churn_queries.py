@@ -29,6 +29,7 @@ CASES = [
     (churn.missing_counts, churn.MISSING_COUNTS_SQL),
     (churn.churn_by_category, churn.CHURN_BY_CATEGORY_SQL),
     (churn.duplicate_customer_ids, churn.DUPLICATE_CUSTOMER_IDS_SQL),
+    (churn.column_profile, churn.COLUMN_PROFILE_SQL),
 ]
 
 
