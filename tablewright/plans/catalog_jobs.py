@@ -24,6 +24,13 @@ DESCRIBE_SCHEMA_SQL = "\nUNION ALL\n".join(
 )
 
 
+REPARTITION_COMPACT_SQL = "SELECT 0 AS file_index, CAST(count(*) AS BIGINT) AS n_rows FROM churn_accounts"
+DROP_TABLE_SQL = (
+    "SELECT true AS existed_before, false AS exists_after, CAST(count(*) AS BIGINT) AS rows_in_folder "
+    "FROM churn_accounts"
+)
+
+
 def temp_view(spark: SparkSession, table_dir: str) -> DataFrame:
     """Bind a view to the rows with Churn 'No', rebind it to all rows, then select through it."""
     df = churn_accounts(spark, table_dir)

@@ -88,6 +88,13 @@ def head(spark: SparkSession, table_dir: str, n: int = 5) -> DataFrame:
     return projections.head(churn_accounts(spark, table_dir), n, order_by=[KEY])
 
 
+SELECT_CATEGORICAL_SQL = f"SELECT customerID, {', '.join(CATEGORICAL)} FROM churn_accounts"
+SELECT_NUMERIC_SQL = (
+    "SELECT customerID, SeniorCitizen, tenure, MonthlyCharges, "
+    "{total_charges} AS TotalCharges FROM churn_accounts"
+)
+
+
 def select_categorical(spark: SparkSession, table_dir: str) -> DataFrame:
     df = typed_churn(spark, table_dir)
     return df.select(KEY, *projections.columns_of_type(df, "categorical", exclude=[KEY, TARGET]))
@@ -110,6 +117,7 @@ DUCK_TOTAL_CHARGES = (
 )
 
 CAST_DOUBLE_SQL = f"SELECT customerID, {DUCK_TOTAL_CHARGES} AS TotalCharges FROM churn_accounts"
+SELECT_NUMERIC_SQL = SELECT_NUMERIC_SQL.replace("{total_charges}", DUCK_TOTAL_CHARGES)
 BINARY_LABEL_SQL = (
     "SELECT customerID, CAST(CASE WHEN Churn = 'Yes' THEN 1 ELSE 0 END AS INTEGER) AS label "
     "FROM churn_accounts"

@@ -77,6 +77,38 @@ def prepare(spark: SparkSession, table_dir: str, persist: bool = True) -> Prepar
 
 # --- filling, encoding, scaling -------------------------------------------------------
 
+_DUCK_FILLED_NUMBERS = ", ".join(
+    [f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END AS {c}" for c in NUMERIC[:3]]
+    + ["CASE WHEN tc IS NULL OR isnan(tc) THEN 0.0 ELSE tc END AS TotalCharges"]
+)
+FILL_CATEGORICAL_SQL = "SELECT customerID, " + ", ".join(f"coalesce({c}, 'U') AS {c}" for c in CATEGORICAL) + (
+    " FROM churn_accounts"
+)
+FILL_NUMERIC_SQL = (
+    f"SELECT customerID, {_DUCK_FILLED_NUMBERS} FROM (SELECT *, {{total_charges}} AS tc FROM churn_accounts)"
+).replace("{total_charges}", DUCK_TOTAL_CHARGES)
+MINMAX_SCALE_SQL = "SELECT customerID, " + ", ".join(
+    f"CASE WHEN max({c}) OVER () = min({c}) OVER () THEN 0.0 "
+    f"ELSE ({c} - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER ()) END AS {c}"
+    for c in NUMERIC
+) + f" FROM ({FILL_NUMERIC_SQL})"
+STANDARD_SCALE_SQL = "SELECT customerID, " + ", ".join(
+    f"CASE WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 "
+    f"ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}"
+    for c in NUMERIC
+) + f" FROM ({FILL_NUMERIC_SQL})"
+_DUCK_MISSING_CAT = " + ".join(f"count_if({c} IS NULL)" for c in CATEGORICAL)
+_DUCK_MISSING_NUM = " + ".join(f"count_if({c} IS NULL OR isnan({c}))" for c in NUMERIC[:3]) + (
+    " + count_if(tc IS NULL OR isnan(tc))"
+)
+MISSING_AFTER_FILL_SQL = f"""
+SELECT 'categorical' AS kind, CAST({_DUCK_MISSING_CAT} AS BIGINT) AS n_before, CAST(0 AS BIGINT) AS n_after
+FROM (SELECT *, {{total_charges}} AS tc FROM churn_accounts)
+UNION ALL
+SELECT 'numeric', CAST({_DUCK_MISSING_NUM} AS BIGINT), CAST(0 AS BIGINT)
+FROM (SELECT *, {{total_charges}} AS tc FROM churn_accounts)
+""".replace("{total_charges}", DUCK_TOTAL_CHARGES)
+
 
 def fill_categorical(spark: SparkSession, table_dir: str) -> DataFrame:
     df = typed_churn(spark, table_dir).select(KEY, *CATEGORICAL)

@@ -57,3 +57,24 @@ def test_flagship_plan_prunes_and_pushes_down(spark, small_dir):
     plan = churn.payment_churn(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(Churn), EqualTo(Churn,Yes)]" in plan
     assert "ReadSchema: struct<PaymentMethod:string,Churn:string>" in plan
+
+
+def _more_cases():
+    from tablewright.plans import catalog_jobs, modeling
+
+    return [
+        (churn.select_categorical, churn.SELECT_CATEGORICAL_SQL),
+        (churn.select_numeric, churn.SELECT_NUMERIC_SQL),
+        (modeling.fill_categorical, modeling.FILL_CATEGORICAL_SQL),
+        (modeling.fill_numeric, modeling.FILL_NUMERIC_SQL),
+        (modeling.minmax_scale, modeling.MINMAX_SCALE_SQL),
+        (modeling.standard_scale, modeling.STANDARD_SCALE_SQL),
+        (modeling.missing_after_fill, modeling.MISSING_AFTER_FILL_SQL),
+        (catalog_jobs.repartition_compact, catalog_jobs.REPARTITION_COMPACT_SQL),
+        (catalog_jobs.drop_table, catalog_jobs.DROP_TABLE_SQL),
+    ]
+
+
+@pytest.mark.parametrize("job,sql", _more_cases(), ids=[c[0].__name__ for c in _more_cases()])
+def test_more_jobs_match_sql(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), duck(odd_dir, sql))
