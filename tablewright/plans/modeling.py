@@ -186,6 +186,46 @@ def prepare_features(spark: SparkSession, table_dir: str) -> DataFrame:
     return prepared.table.select(KEY, "label", "features")
 
 
+_DUCK_CATEGORY_LISTS = ", ".join(
+    f"(SELECT list(DISTINCT coalesce({c}, 'U') ORDER BY coalesce({c}, 'U')) FROM churn_accounts) AS k{i}"
+    for i, c in enumerate(CATEGORICAL)
+)
+_DUCK_DUMMIES = "list_concat(" + ", ".join(
+    f"list_transform(k{i}, lambda x: CASE WHEN x = coalesce({c}, 'U') THEN 1 ELSE 0 END)"
+    for i, c in enumerate(CATEGORICAL)
+) + ")"
+ONE_HOT_SQL = f"SELECT customerID, {_DUCK_DUMMIES} AS dummies FROM churn_accounts, (SELECT {_DUCK_CATEGORY_LISTS})"
+_DUCK_SCALED = ", ".join(
+    f"CASE WHEN max({c}) OVER () = min({c}) OVER () THEN 0.0 "
+    f"ELSE ({c} - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER ()) END"
+    for c in NUMERIC
+)
+PREPARE_FEATURES_SQL = f"""
+SELECT customerID, CAST(CASE WHEN Churn = 'Yes' THEN 1 ELSE 0 END AS INTEGER) AS label,
+       list_concat(list_transform({_DUCK_DUMMIES}, lambda x: CAST(x AS DOUBLE)), [{_DUCK_SCALED}]) AS features
+FROM (SELECT * EXCLUDE (SeniorCitizen, tenure, MonthlyCharges, TotalCharges, tc), {_DUCK_FILLED_NUMBERS}
+      FROM (SELECT *, {{total_charges}} AS tc FROM churn_accounts)),
+     (SELECT {_DUCK_CATEGORY_LISTS})
+""".replace("{total_charges}", DUCK_TOTAL_CHARGES)
+ASSEMBLE_VECTOR_SQL = f"SELECT customerID, features FROM ({PREPARE_FEATURES_SQL})"
+FEATURE_LAYOUT_SQL = """
+WITH d AS (
+""" + "\n  UNION\n".join(
+    f"  SELECT DISTINCT {i} AS cpos, '{c}' AS c, coalesce({c}, 'U') AS v FROM churn_accounts"
+    for i, c in enumerate(CATEGORICAL)
+) + """
+), cats AS (
+  SELECT CAST(row_number() OVER (ORDER BY cpos, v) AS INTEGER) AS position, c || '_' || v AS feature,
+         c AS source_column, 'categorical' AS kind FROM d
+)
+SELECT * FROM cats
+UNION ALL
+""" + "\nUNION ALL\n".join(
+    f"SELECT CAST((SELECT count(*) FROM cats) + {i + 1} AS INTEGER), '{c}', '{c}', 'numeric'"
+    for i, c in enumerate(NUMERIC)
+)
+
+
 # --- folds ----------------------------------------------------------------------------
 
 

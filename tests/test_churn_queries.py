@@ -78,3 +78,19 @@ def _more_cases():
 @pytest.mark.parametrize("job,sql", _more_cases(), ids=[c[0].__name__ for c in _more_cases()])
 def test_more_jobs_match_sql(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), duck(odd_dir, sql))
+
+
+def _feature_cases():
+    from tablewright.plans import modeling
+
+    return [
+        (modeling.feature_layout, modeling.FEATURE_LAYOUT_SQL),
+        (modeling.one_hot, modeling.ONE_HOT_SQL),
+        (modeling.assemble_vector, modeling.ASSEMBLE_VECTOR_SQL),
+        (modeling.prepare_features, modeling.PREPARE_FEATURES_SQL),
+    ]
+
+
+@pytest.mark.parametrize("job,sql", _feature_cases(), ids=[c[0].__name__ for c in _feature_cases()])
+def test_feature_jobs_match_sql(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), duck(odd_dir, sql))
