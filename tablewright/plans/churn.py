@@ -217,12 +217,53 @@ def frequency_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return profiling.frequency_table(churn_accounts(spark, table_dir), TARGET)
 
 
+def _histogram_sql(values_sql: str) -> str:
+    """Equal-width histogram of ``values_sql`` (columns ``column_name, x``), stated in SQL."""
+    return f"""
+WITH v AS (SELECT column_name, x FROM ({values_sql}) WHERE x IS NOT NULL AND NOT isnan(x) AND isfinite(x)),
+s AS (SELECT column_name, min(x) AS lo, max(x) AS hi, count(*) AS n FROM v GROUP BY column_name),
+r AS (SELECT *, (hi - lo) / ceil(log2(n) + 1) AS raw FROM s WHERE hi > lo),
+e AS (SELECT *, floor(log10(raw)) AS ex FROM r),
+m AS (SELECT *, raw / pow(10, ex) AS c FROM e),
+st AS (SELECT column_name, lo, hi,
+              (CASE WHEN c <= 1.4 THEN 1 WHEN c <= 2.8 THEN 2 WHEN c <= 7 THEN 5 ELSE 10 END) * pow(10, ex) AS step
+       FROM m),
+b AS (SELECT column_name, step, i, floor(lo / step) AS first_i,
+             CAST(i - floor(lo / step) + 1 AS INTEGER) AS bin, i * step AS lower, (i + 1) * step AS upper
+      FROM st, LATERAL (SELECT unnest(range(CAST(floor(lo / step) AS BIGINT), CAST(ceil(hi / step) AS BIGINT))) AS i)),
+counted AS (
+  SELECT b.column_name, b.bin, b.lower, b.upper,
+         CAST(count(v.x) AS BIGINT) AS n
+  FROM b LEFT JOIN v ON v.column_name = b.column_name
+       AND (v.x > b.lower OR (b.bin = 1 AND v.x >= b.lower)) AND v.x <= b.upper
+  GROUP BY ALL
+),
+flat AS (SELECT column_name, 1 AS bin, lo AS lower, hi AS upper, CAST(n AS BIGINT) AS n FROM s WHERE hi = lo)
+SELECT * FROM counted UNION ALL SELECT * FROM flat
+"""
+
+
+HISTOGRAM_SQL = _histogram_sql(
+    "SELECT 'is_yes' AS column_name, CASE WHEN Churn IS NULL THEN NULL WHEN Churn = 'Yes' THEN 1.0 "
+    "ELSE 0.0 END AS x FROM churn_accounts"
+).replace("SELECT * FROM counted UNION ALL SELECT * FROM flat",
+          "SELECT bin, lower, upper, n FROM counted UNION ALL SELECT bin, lower, upper, n FROM flat")
+
+
 def histogram(spark: SparkSession, table_dir: str) -> DataFrame:
     """Histogram of the churn indicator (1.0, 0.0, NULL dropped) with automatic breaks."""
     df = churn_accounts(spark, table_dir).select(indicator(TARGET, POSITIVE).alias("is_yes"))
     return profiling.histogram(df, "is_yes")
 
 
+NUMERIC_HISTOGRAMS_SQL = _histogram_sql(
+    "\nUNION ALL\n".join(
+        [f"SELECT '{c}' AS column_name, {c} AS x FROM churn_accounts" for c in NUMERIC[:3]]
+        + [f"SELECT 'TotalCharges' AS column_name, {DUCK_TOTAL_CHARGES} AS x FROM churn_accounts"]
+    )
+)
+
+
 def numeric_histograms(spark: SparkSession, table_dir: str) -> DataFrame:
     return profiling.multi_histogram(typed_churn(spark, table_dir), NUMERIC)
 

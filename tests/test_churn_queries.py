@@ -94,3 +94,12 @@ def _feature_cases():
 @pytest.mark.parametrize("job,sql", _feature_cases(), ids=[c[0].__name__ for c in _feature_cases()])
 def test_feature_jobs_match_sql(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), duck(odd_dir, sql))
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [(churn.histogram, churn.HISTOGRAM_SQL), (churn.numeric_histograms, churn.NUMERIC_HISTOGRAMS_SQL)],
+    ids=["histogram", "numeric_histograms"],
+)
+def test_histograms_match_sql(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), duck(odd_dir, sql))
