@@ -253,6 +253,8 @@ def keep_one_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     """
     groups = join_similar(docs, shingle_words, percent)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    same = Window.partitionBy("kept_id", "kept_text").orderBy("kept_text")
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"])).withColumn("kept_text", F.xxhash64("text"))
-    return found.withColumn("kept_row", F.row_number().over(same)).where("kept_row = 1").select(*[found[c] for c in docs.columns])
+    # The row travels as one value, so its column names cannot clash with those of the join.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_text"))
+    same = Window.partitionBy("row_id", "row_text").orderBy("row_text")
+    found = rows.join(kept, rows["row_id"].eqNullSafe(kept["kept_id"])).withColumn("copy", F.row_number().over(same))
+    return found.where("copy = 1").select("row.*")

@@ -72,16 +72,16 @@ def mix_sources(
 ) -> DataFrame:
     """``docs`` repeated to the target weights and shuffled, with ``copy`` counting a row's repeats from 1."""
     rates = source_rates(docs, weights, exponent, epochs).where("rate > 0").select("mix_source", F.expr(_STEPS).alias("mix_steps"))
-    columns = [c for c in docs.columns if c != "copy"]
-    drawn = docs.join(rates, docs["source"].eqNullSafe(rates["mix_source"])).withColumn(
-        "mix_draw", _uniform(F.lit(seed), F.col("doc_id"), F.col("source"), F.col("text"))
-    )
-    repeats = F.size(F.filter("mix_steps", lambda step: step <= F.col("mix_draw")))
-    repeated = drawn.withColumn("mix_repeats", repeats).where("mix_repeats > 0")
-    copies = repeated.select(*columns, "mix_draw", F.explode(F.sequence(F.lit(1), F.col("mix_repeats"))).alias("copy"))
+    # The row travels as one value, so its column names cannot clash with those used here.
+    row = F.struct(*[c for c in docs.columns if c != "copy"])
+    draw = _uniform(F.lit(seed), F.col("doc_id"), F.col("source"), F.col("text"))
+    rows = docs.select(row.alias("row"), F.col("source").alias("row_source"), draw.alias("draw"))
+    repeats = F.size(F.filter("mix_steps", lambda step: step <= F.col("draw")))
+    repeated = rows.join(rates, rows["row_source"].eqNullSafe(rates["mix_source"])).withColumn("repeats", repeats).where("repeats > 0")
+    copies = repeated.select("row", "draw", F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("copy"))
     return (
-        copies.withColumn("mix_order", F.xxhash64(F.lit(seed), "mix_draw", "copy"))
-        .repartition("mix_order")
-        .sortWithinPartitions("mix_order")
-        .select(*columns, "copy")
+        copies.select("row", "copy", F.xxhash64(F.lit(seed), "draw", "copy").alias("place"))
+        .repartition("place")
+        .sortWithinPartitions("place")
+        .select("row.*", "copy")
     )

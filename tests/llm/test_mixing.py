@@ -9,7 +9,7 @@ from tablewright.llm import mixing
 
 def corpus(spark, n=6000):
     source = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, "mid").otherwise(F.lit(None))
-    return spark.range(n).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 20).alias("text"), source.alias("source"), F.lit(7).alias("copy"))
+    return spark.range(n).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 20).alias("text"), source.alias("source"), F.lit(7).alias("copy"), F.lit(1).alias("mix_steps"))
 
 
 def test_counts_follow_the_poisson_distribution(spark):
