@@ -6,8 +6,8 @@ shingle is a signature by itself. A frequent one would bring together far too ma
 frequent shingles are therefore dealt to small classes and indexed as pairs within a class, and
 the prefix is extended until any similar set must share a rare shingle or a pair.
 
-Sets that share a signature are compared exactly, but never as a table of pairs: they are gathered
-into chunks of bounded size, and two chunks (or one) are compared in a task as matrix
+Sets that share enough signatures are compared exactly, but never as a table of pairs: they are
+gathered into chunks of bounded size, and two chunks (or one) are compared in a task as matrix
 products. What leaves the task is a link count per set and a spanning star per group, so a group
 of thousands of near copies yields rows in proportion to its size. Equal sets are joined once.
 
@@ -33,7 +33,7 @@ from tablewright.llm.components import connected_components
 from tablewright.llm.tables import stored
 from tablewright.llm.text_arrays import FOLDED_VALUES, mix, prefix_sums, shingle_hashes, string_hashes, text_chunks, word_bounds
 
-BUCKETS = 1 << 20
+BUCKETS = 1 << 22
 #: A shingle is frequent if its bucket holds this many documents beyond the average bucket.
 FREQUENT = 24
 CHUNK_SETS = 384
@@ -57,13 +57,14 @@ def _frequent_buckets(docs: DataFrame, size: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(BUCKETS, dtype=np.int64)
+        found = np.zeros(BUCKETS, dtype=np.int32)
         for batch in batches:
             for _, data, offsets in text_chunks(batch):
                 every = np.concatenate([np.zeros(0, np.uint64), *_shingles(data, offsets, size)])
-                found += np.bincount((every & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
+                buckets, n = np.unique(every & np.uint64(BUCKETS - 1), return_counts=True)
+                found[buckets.astype(np.int64)] += n.astype(np.int32)
         mean = found.mean()
-        out = np.flatnonzero(found > mean + 4 * np.sqrt(mean) + 1)
+        out = np.flatnonzero(found > mean + 3 * np.sqrt(mean) + 1)
         yield pa.RecordBatch.from_arrays([pa.array(out), pa.array((found[out] - mean).astype(np.int64))], ["bucket", "n"])
 
     counts = docs.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
@@ -81,16 +82,29 @@ def _levels(n: int, percent: int) -> set[int]:
     return {max(1, (1 << (m.bit_length() - 1)) // 8) for m in (n, n * 100 // percent)}
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a set: any set at least ``percent`` similar, but not equal, shares one."""
+def _margin(n: int) -> int:
+    """How many signatures beyond the first two similar sets of ``n`` rare shingles must share."""
+    return n // 16
+
+
+def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Signatures of a set, and how many of them any similar but unequal set shares at least.
+
+    A set of ``n`` shingles misses at most ``misses`` of them in a similar set. Of its first
+    ``misses + 1 + margin`` rare shingles, ``1 + margin`` are therefore shared; the longer prefix
+    lets sets be dropped that share a few shingles only, such as a common sentence.
+    """
     n = len(shingles)
     misses = n - -(-n * percent // 100)
     if misses == 0:
-        return np.zeros(0, dtype=np.uint64)
+        return np.zeros(0, dtype=np.uint64), 1
     often = frequent[shingles & np.uint64(BUCKETS - 1)]
-    rare = shingles[~often][: misses + 1]
+    rare = shingles[~often][: misses + 1 + _margin(n)]
+    if len(rare) > misses + _margin(n):
+        # The partner may be smaller, with a smaller margin.
+        return rare, 1 + _margin(-(-n * percent // 100))
     if len(rare) > misses:
-        return rare
+        return rare, 1
     out, common = [rare], shingles[often]
     for classes in _levels(n, percent):
         # The low bits chose the bucket, so the class comes from the high ones, mixed.
@@ -105,16 +119,25 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
             members = prefix[of == c]
             i, j = np.triu_indices(len(members), 1)
             out.append(mix(members[i] * np.uint64(3) + members[j] + np.uint64(classes)))
-    return np.unique(np.concatenate(out))
+    return np.unique(np.concatenate(out)), 1
+
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The upper 40 bits of each shingle, which suffice to tell the shingles of two sets apart."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
 
-def _compare(left: list[dict], right: list[dict] | None, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Link counts and group roots of the sets in one chunk, or between two chunks."""
-    sets = list({s["set_id"]: s for s in left}.values())
-    split = len(sets)
-    if right is not None:
-        sets += list({s["set_id"]: s for s in right}.values())
-    arrays = [np.frombuffer(s["shingles"], np.uint64) for s in sets]
+
+def _unpacked(content: bytes) -> np.ndarray:
+    wide = np.zeros((len(content) // 5, 8), dtype=np.uint8)
+    wide[:, 3:] = np.frombuffer(content, np.uint8).reshape(-1, 5)
+    return wide.view("<u8").ravel()
+
+
+def _compare(sets: list[dict], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Link counts and group roots of sets from one chunk, or between the sets of two chunks."""
+    sets = list({s["set_id"]: s for s in sets}.values())
+    chunk = np.array([s["chunk"] for s in sets])
+    arrays = [_unpacked(s["shingles"]) for s in sets]
     sizes = np.array([len(a) for a in arrays])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, token, often = np.unique(np.concatenate(arrays), return_inverse=True, return_counts=True)
@@ -133,8 +156,8 @@ def _compare(left: list[dict], right: list[dict] | None, percent: int) -> tuple[
     common = common.astype(np.int64)
     linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
     np.fill_diagonal(linked, False)
-    if right is not None:
-        linked[:split, :split] = linked[split:, split:] = False
+    if len(np.unique(chunk)) > 1:
+        linked &= chunk[:, None] != chunk
     ids = np.array([s["set_id"] for s in sets])
     copies = np.array([s["copies"] for s in sets])
     root = np.arange(len(sets))
@@ -158,57 +181,57 @@ def join_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     frequent = spark.sparkContext.broadcast(_frequent_buckets(texts.select("text"), shingle_words))
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_chunks(batch):
+                sets = _shingles(data, offsets, shingle_words)
+                columns = [rows.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id"])
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_chunks(batch):
                 sets = _shingles(data, offsets, shingle_words)
-                found = [signatures(s, frequent.value, percent).view(np.int64) for s in sets]
-                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        rows.column(0),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([_set_id(s) for s in sets], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found))),
-                    ],
-                    ["doc_id", "n_shingles", "set_id", "signatures"],
-                )
-
-    indexed = stored(texts.mapInArrow(index, "doc_id long, n_shingles long, set_id long, signatures array<long>"), "shingle-sets")
+                found = [signatures(s, frequent.value, percent) for s in sets]
+                ends = np.cumsum([0, *(len(f) for f, _ in found)]).astype(np.int32)
+                signed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([f for f, _ in found]).view(np.int64)))
+                sizes, least = pa.array([len(s) for s in sets], pa.int64()), pa.array([k for _, k in found], pa.int64())
+                columns = [rows.column(0), sizes, pa.array([_set_id(s) for s in sets], pa.int64()), least, signed]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "set_id", "least", "signatures"])
+
+    described = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long"), "described-sets")
     sets = stored(
-        indexed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n")),
+        texts.mapInArrow(index, "doc_id long, n long, set_id long, least long, signatures array<long>")
+        .where("n > 0")
+        .groupBy("set_id")
+        .agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("n", "least", "signatures")]),
         "distinct-sets",
     )
-    chunks, pairs = _chunks(indexed, sets)
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_chunks(batch):
                 found = _shingles(data, offsets, shingle_words)
+                # Another text with the same doc_id may have come along.
                 same = np.array([_set_id(s) for s in found]) == rows.column(1).to_numpy()
                 rows = rows.filter(pa.array(same)).drop_columns(["text"])
-                yield rows.append_column("shingles", pa.array([s.tobytes() for s, ok in zip(found, same, strict=True) if ok], pa.binary()))
-
-    members = chunks.join(sets, "set_id").select("first_doc", "set_id", "copies", "chunk")
-    loaded = texts.join(members, texts["doc_id"].eqNullSafe(members["first_doc"])).select("text", "set_id", "copies", "chunk")
-    contents = stored(
-        loaded.mapInArrow(load, "set_id long, copies long, chunk long, shingles binary")
-        .groupBy("chunk")
-        .agg(F.collect_list(F.struct("set_id", "copies", "shingles")).alias("sets")),
-        "shingle-chunks",
-    )
+                yield rows.append_column("shingles", pa.array([_packed(s) for s, ok in zip(found, same, strict=True) if ok], pa.binary()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                row = batch.slice(k, 1).to_pylist()[0]
-                ids, roots, links = _compare(row["sets"], row.get("others"), percent)
+                ids, roots, links = _compare(batch.slice(k, 1).to_pylist()[0]["sets"], percent)
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(roots, pa.int64()), pa.array(links, pa.int64())], ["a", "b", "links"])
 
-    others = contents.select(F.col("chunk").alias("other"), F.col("sets").alias("others"))
-    between = pairs.join(contents, "chunk").join(others, "other").select("sets", "others")
-    schema = "a long, b long, links long"
-    links = stored(contents.where("size(sets) > 1").select("sets").mapInArrow(compare, schema).unionByName(between.mapInArrow(compare, schema)), "links")
+    members = stored(_meetings(sets).join(sets, "set_id").select("first_doc", "set_id", "copies", "chunk", "meetings"), "candidates")
+    loaded = texts.join(members, texts["doc_id"].eqNullSafe(members["first_doc"])).select("text", "set_id", "copies", "chunk", "meetings")
+    gathered = (
+        loaded.mapInArrow(load, "set_id long, copies long, chunk long, meetings array<long>, shingles binary")
+        .select(F.explode("meetings").alias("meeting"), F.struct("set_id", "copies", "chunk", "shingles").alias("one"))
+        .groupBy("meeting")
+        .agg(F.collect_list("one").alias("sets"))
+    )
+    links = stored(gathered.select("sets").mapInArrow(compare, "a long, b long, links long"), "links")
 
     roots = connected_components(links)
     groups = sets.join(roots, sets["set_id"] == roots["node"], "left").select("set_id", "first_doc", "copies", F.coalesce("root", "set_id").alias("root"))
@@ -216,33 +239,36 @@ def join_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
     results = groups.join(least, "root").join(counts, "set_id", "left").select("set_id", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     # Documents without shingles link to nothing; a null key keeps them out of the join's hot groups.
-    keyed = indexed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
+    keyed = described.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
     return keyed.join(results, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
-def _chunks(indexed: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``chunk`` of every set that shares a signature, and the pairs of chunks that share one.
+def _shared(rows: DataFrame) -> DataFrame:
+    """Rows (set_id, signature) whose signature another set has too, with ``low``, the least such set."""
+    held = rows.groupBy("signature").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    return rows.join(held.where("low != high").select("signature", "low"), "signature")
+
 
-    Sets with the same least shared signature go together; a large group is dealt to as many
-    chunks as its size demands.
+def _meetings(sets: DataFrame) -> DataFrame:
+    """For every set that may have a similar one: its ``chunk``, and the ``meetings`` at which it is compared.
+
+    Sets connected by signatures form a group. Most groups are a few copies and one chunk; a large
+    group is dealt to as many chunks as its size demands, and every two of them meet once.
     """
-    spread = indexed.select("set_id", F.explode("signatures").alias("signature"))
-    shared = spread.groupBy("signature").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high").select("signature")
-    hits = stored(spread.join(shared, "signature").distinct(), "shared-signatures")
-    groups = hits.groupBy("set_id").agg(F.min("signature").alias("gathered")).join(sets.select("set_id", "n"), "set_id")
-    sizes = groups.groupBy("gathered").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / CHUNK_SETS, F.sum("n") / CHUNK_SHINGLES)).alias("parts")
-    )
-    part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
-    chunks = stored(groups.join(sizes, "gathered").select("set_id", F.xxhash64("gathered", part).alias("chunk")), "chunks")
-    found = hits.join(chunks, "set_id").select("signature", "chunk").distinct()
-    several = found.groupBy("signature").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high")).where("low != high").select("signature")
-    found = stored(found.join(several, "signature"), "chunk-signatures")
-    other = found.select("signature", F.col("chunk").alias("other"))
-    pairs = found.join(other, "signature").where("chunk < other").select("chunk", "other").distinct()
-    return chunks, stored(pairs, "chunk-pairs")
+    hits = sets.select("set_id", F.explode("signatures").alias("signature"))
+    for _ in range(2):
+        hits = stored(_shared(hits), "shared-signatures").drop("low")
+        found = hits.groupBy("set_id").agg(F.count(F.lit(1)).alias("found"))
+        hits = hits.join(found.join(sets.select("set_id", "least"), "set_id").where("found >= least").select("set_id"), "set_id")
+    roots = connected_components(_shared(hits).select(F.col("set_id").alias("a"), F.col("low").alias("b")))
+    groups = roots.join(sets.select("set_id", "n"), roots["node"] == sets["set_id"]).select("set_id", "n", "root")
+    sizes = groups.groupBy("root").agg(F.ceil(F.greatest(F.count(F.lit(1)) / CHUNK_SETS, F.sum("n") / CHUNK_SHINGLES)).alias("parts"))
+    chunk = F.pmod(F.xxhash64("set_id"), F.col("parts"))
+    others = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    meetings = F.transform(others, lambda other: F.xxhash64("root", F.least("chunk", other), F.greatest("chunk", other)))
+    return groups.join(sizes, "root").withColumn("chunk", chunk).select("set_id", "chunk", meetings.alias("meetings"))
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

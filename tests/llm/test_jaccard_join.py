@@ -73,7 +73,8 @@ def test_similar_sets_share_a_signature():
         b = np.unique(np.append(b, draw.integers(0, 2**63, int(draw.integers(0, 1 + n // 12)), dtype=np.uint64)))
         common = len(np.intersect1d(a, b))
         if 100 * common >= percent * (len(a) + len(b) - common) and not np.array_equal(a, b):
-            assert len(np.intersect1d(jaccard_join.signatures(a, frequent, percent), jaccard_join.signatures(b, frequent, percent))), trial
+            (mine, least), (yours, other) = (jaccard_join.signatures(x, frequent, percent) for x in (a, b))
+            assert len(np.intersect1d(mine, yours)) >= max(least, other), trial
 
 
 def test_odd_tables(spark):
