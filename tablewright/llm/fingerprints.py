@@ -116,7 +116,7 @@ def splice(text: str, following: str) -> str:
     return text[: len(text) - cut] + following[:cut]
 
 
-_COLUMNS = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+_COLUMNS = "doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def _compare(ids: list, texts: list[str], lexicon: Lexicon) -> pa.RecordBatch:
@@ -124,14 +124,14 @@ def _compare(ids: list, texts: list[str], lexicon: Lexicon) -> pa.RecordBatch:
     edited = [splice(a, b).encode() for a, b in zip(texts, texts[1:], strict=False)]
     prints = lexicon.fingerprints([t.encode() for t in texts])
     changed = lexicon.fingerprints(edited)
-    written = [p.astype(">u4").tobytes().hex() for p in prints]
+    written = [p.astype(">u4").tobytes() for p in prints]
     return pa.RecordBatch.from_arrays(
         [
             pa.array(ids[:-1], pa.int64()),
             pa.array([len(t) for t in texts[:-1]], pa.int64()),
             pa.array([hashlib.sha256(t).hexdigest() for t in edited], pa.string()),
-            pa.array(written[:-1], pa.string()),
-            pa.array([p.astype(">u4").tobytes().hex() for p in changed], pa.string()),
+            pa.array(written[:-1], pa.binary()),
+            pa.array([p.astype(">u4").tobytes() for p in changed], pa.binary()),
             pa.array((prints[:-1] == changed).mean(axis=1)),
             pa.array((prints[:-1] == prints[1:]).mean(axis=1)),
         ],
@@ -193,4 +193,5 @@ def edit_sensitivity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
                 yield _compare([doc_id, None], [text, following], shared.value)
 
     edges = last.join(first, "next_part").select("doc_id", "text", "next_text").mapInArrow(join_edges, _COLUMNS)
-    return done.where("edge is null").drop("part", "edge", "text").unionByName(edges)
+    results = done.where("edge is null").drop("part", "edge", "text").unionByName(edges)
+    return results.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
@@ -245,30 +245,51 @@ def join_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     )
 
 
-def _shared(rows: DataFrame) -> DataFrame:
-    """Rows (set_id, signature) whose signature another set has too, with ``low``, the least such set."""
-    held = rows.groupBy("signature").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """Rows (key, signature) whose signature another key has too, with ``low``, the least such key."""
+    held = rows.groupBy("signature").agg(F.min(key).alias("low"), F.max(key).alias("high"))
     return rows.join(held.where("low != high").select("signature", "low"), "signature")
 
 
 def _meetings(sets: DataFrame) -> DataFrame:
     """For every set that may have a similar one: its ``chunk``, and the ``meetings`` at which it is compared.
 
-    Sets connected by signatures form a group. Most groups are a few copies and one chunk; a large
-    group is dealt to as many chunks as its size demands, and every two of them meet once.
+    Sets that share enough signatures with one of their number form a group. Most groups are a few
+    copies and one chunk; a large group is dealt to as many chunks as its size demands. All chunks
+    of a group meet, and so do those of two groups that share as many signatures as any two
+    similar sets in them must. The grouping only saves comparisons; it loses no similar pair.
     """
     hits = sets.select("set_id", F.explode("signatures").alias("signature"))
     for _ in range(2):
-        hits = stored(_shared(hits), "shared-signatures").drop("low")
+        hits = stored(_shared(hits, "set_id"), "shared-signatures").drop("low")
         found = hits.groupBy("set_id").agg(F.count(F.lit(1)).alias("found"))
         hits = hits.join(found.join(sets.select("set_id", "least"), "set_id").where("found >= least").select("set_id"), "set_id")
-    roots = connected_components(_shared(hits).select(F.col("set_id").alias("a"), F.col("low").alias("b")))
-    groups = roots.join(sets.select("set_id", "n"), roots["node"] == sets["set_id"]).select("set_id", "n", "root")
-    sizes = groups.groupBy("root").agg(F.ceil(F.greatest(F.count(F.lit(1)) / CHUNK_SETS, F.sum("n") / CHUNK_SHINGLES)).alias("parts"))
-    chunk = F.pmod(F.xxhash64("set_id"), F.col("parts"))
-    others = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-    meetings = F.transform(others, lambda other: F.xxhash64("root", F.least("chunk", other), F.greatest("chunk", other)))
-    return groups.join(sizes, "root").withColumn("chunk", chunk).select("set_id", "chunk", meetings.alias("meetings"))
+    hits = stored(_shared(hits, "set_id"), "shared-signatures")
+
+    known = stored(hits.select("set_id").distinct().join(sets.select("set_id", "n", "least"), "set_id"), "candidates")
+    close = hits.groupBy("set_id", "low").agg(F.count(F.lit(1)).alias("found")).join(known, "set_id").where("found >= least")
+    roots = connected_components(close.select(F.col("set_id").alias("a"), F.col("low").alias("b")))
+    groups = stored(
+        known.join(roots, known["set_id"] == roots["node"], "left").select("set_id", "n", "least", F.coalesce("root", "set_id").alias("root")), "groups"
+    )
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / CHUNK_SETS, F.sum("n") / CHUNK_SHINGLES))
+    sizes = stored(groups.groupBy("root").agg(parts.alias("parts"), F.min("least").alias("least")), "group-sizes")
+
+    signed = stored(_shared(hits.join(groups, "set_id").select("root", "signature").distinct(), "root").drop("low"), "group-signatures")
+    other = sizes.select(F.col("root").alias("other"), F.col("parts").alias("other_parts"), F.col("least").alias("other_least"))
+    pairs = signed.join(signed.select("signature", F.col("root").alias("other")), "signature").where("root != other")
+    near = pairs.groupBy("root", "other").agg(F.count(F.lit(1)).alias("found")).join(sizes, "root").join(other, "other")
+    near = near.where(F.col("found") >= F.greatest("least", "other_least")).select("root", "other", "other_parts")
+    own = sizes.select("root", F.col("root").alias("other"), F.col("parts").alias("other_parts"))
+    partners = own.unionByName(near).groupBy("root").agg(F.collect_list(F.struct("other", "other_parts")).alias("partners"))
+
+    def meeting(partner: Column, part: Column) -> Column:
+        mine, theirs = F.struct(F.col("root").alias("group"), F.col("part").alias("part")), F.struct(partner["other"].alias("group"), part.alias("part"))
+        return F.xxhash64(F.least(mine, theirs), F.greatest(mine, theirs))
+
+    every = F.transform("partners", lambda p: F.transform(F.sequence(F.lit(0).cast("long"), p["other_parts"] - 1), lambda i: meeting(p, i)))
+    placed = groups.join(sizes.select("root", "parts"), "root").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")))
+    return placed.join(partners, "root").select("set_id", F.xxhash64("root", "part").alias("chunk"), F.flatten(every).alias("meetings"))
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
