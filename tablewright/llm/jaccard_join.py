@@ -223,7 +223,7 @@ def join_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
                 ids, roots, links = _compare(batch.slice(k, 1).to_pylist()[0]["sets"], percent)
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(roots, pa.int64()), pa.array(links, pa.int64())], ["a", "b", "links"])
 
-    members = stored(_meetings(sets).join(sets, "set_id").select("first_doc", "set_id", "copies", "chunk", "meetings"), "candidates")
+    members = _meetings(sets).join(sets, "set_id").select("first_doc", "set_id", "copies", "chunk", "meetings")
     loaded = texts.join(members, texts["doc_id"].eqNullSafe(members["first_doc"])).select("text", "set_id", "copies", "chunk", "meetings")
     gathered = (
         loaded.mapInArrow(load, "set_id long, copies long, chunk long, meetings array<long>, shingles binary")
