@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # ASCII white space trimmed around numeric text: space, tab, LF, VT, FF, CR.
 _ASCII_SPACE_EDGES = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
-# A plain decimal number: optional sign, digits with an optional point and fraction
-# (or a fraction alone), optional exponent. ``\d`` matches ASCII digits only.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number: optional sign, digits with an optional point and fraction,
+# optional exponent. A fraction alone (``.5``) is not a number.
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: str | Column) -> Column:

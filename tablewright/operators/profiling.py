@@ -31,7 +31,7 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 
 def filtered_count(df: DataFrame, predicate: Column, name: str = "n") -> DataFrame:
-    return df.agg(F.count_if(predicate).cast("long").alias(name))
+    return df.where(predicate).agg(F.count(F.lit(1)).alias(name))
 
 
 def conditional_sum(df: DataFrame, predicate: Column) -> DataFrame:
@@ -223,8 +223,14 @@ def missing_counts(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
 
 
 def _double_text(x: Column) -> Column:
-    """A double as text: shortest round-trip decimal with a point, ``NaN`` for NaN."""
-    return F.when(F.isnan(x), F.lit("NaN")).otherwise(x.cast("string"))
+    """A double as text: shortest round-trip decimal with a point, ``NaN`` for NaN.
+
+    Exponents are written out where the digits fit a decimal of 38 places.
+    """
+    text = x.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+\z", "$1")
+    exact = text.contains("E") & (plain.try_cast("double") == x)
+    return F.when(F.isnan(x), F.lit("NaN")).when(exact, plain).otherwise(text)
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -267,16 +273,15 @@ def column_profile(df: DataFrame) -> DataFrame:
         "position int, column_name string, data_type string",
     )
     return (
-        F.broadcast(meta)
-        .join(profile, "position")
+        meta.join(profile, "position", "left")
         .select(
             "position",
             "column_name",
             "data_type",
-            F.col("n_rows").cast("long"),
-            F.col("n_null").cast("long"),
-            F.col("n_nan").cast("long"),
-            F.col("n_distinct").cast("long"),
+            F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+            F.coalesce("n_null", F.lit(0)).cast("long").alias("n_null"),
+            F.coalesce("n_nan", F.lit(0)).cast("long").alias("n_nan"),
+            F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"),
             F.col("top.text").alias("top_value"),
             F.when(F.col("top.text").isNotNull(), F.col("top.cnt")).cast("long").alias("top_count"),
         )

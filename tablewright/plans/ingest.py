@@ -16,7 +16,7 @@ from tablewright.sources import catalog, files
 
 DATABASE = "churn_db"
 DATABASE_COMMENT = "Subscriber churn records ingested from the CSV exports"
-TABLE = "churn_ax"
+TABLE = "churn_records"
 
 
 def _churned():

@@ -30,7 +30,7 @@ from tablewright.plans.tables import (
     churn_accounts,
     classifier_specs,
 )
-from tablewright.session import new_run_dir
+from tablewright.session import new_run_dir, table_path
 
 FOLDS = 5
 SEED = 42
@@ -121,33 +121,16 @@ def fill_numeric(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def missing_after_fill(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Missing feature cells per kind before and after filling, from one scan."""
+    """Missing feature cells per kind before and after the fill operators."""
     typed = typed_churn(spark, table_dir)
+    filled = features.fill_numeric(features.fill_categorical(typed, CATEGORICAL), NUMERIC)
 
-    def missing(c: str, floating: bool):
-        return is_missing(c, floating)
+    def missing(df: DataFrame, name: str) -> DataFrame:
+        total = lambda cols, floating: sum((F.count_if(is_missing(c, floating)) for c in cols), F.lit(0)).cast("long")
+        counts = df.agg(F.map_from_arrays(F.array(F.lit("categorical"), F.lit("numeric")), F.array(total(CATEGORICAL, False), total(NUMERIC, True))).alias("m"))
+        return counts.select(F.explode("m").alias("kind", name))
 
-    def filled_missing(c: str, floating: bool):
-        fill = F.lit(features.NUMBER_FILL) if floating else F.lit(features.CATEGORY_FILL)
-        value = F.when(is_missing(c, floating), fill).otherwise(F.col(c))
-        return is_missing(value, floating)
-
-    def total(fn, cols, floating):
-        return sum((F.count_if(fn(c, floating)) for c in cols), F.lit(0)).cast("long")
-
-    agg = typed.agg(
-        total(missing, CATEGORICAL, False).alias("cb"),
-        total(filled_missing, CATEGORICAL, False).alias("ca"),
-        total(missing, NUMERIC, True).alias("nb"),
-        total(filled_missing, NUMERIC, True).alias("na"),
-    )
-    rows = F.explode(
-        F.array(
-            F.struct(F.lit("categorical").alias("kind"), F.col("cb").alias("n_before"), F.col("ca").alias("n_after")),
-            F.struct(F.lit("numeric").alias("kind"), F.col("nb").alias("n_before"), F.col("na").alias("n_after")),
-        )
-    ).alias("r")
-    return agg.select(rows).select("r.*")
+    return missing(typed, "n_before").join(missing(filled, "n_after"), "kind")
 
 
 def one_hot(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -468,3 +451,8 @@ FROM classes a CROSS JOIN classes b
 LEFT JOIN p ON p.label = a.c AND p.prediction = b.c
 GROUP BY a.c, b.c
 """
+
+
+def stored_prediction_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Compare models by the predictions that earlier runs stored; nothing is trained."""
+    return metrics.stored_metrics(spark.read.parquet(table_path(table_dir, "stored_predictions")))

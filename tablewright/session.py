@@ -75,8 +75,16 @@ def scratch_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, never-used folder path under the shared folder, for one job's outputs."""
-    return f"{scratch_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh, never-used folder path under the shared folder, for one job's outputs.
+
+    It lies in a new folder that Hadoop deletes when the session's JVM ends, so intermediate
+    tables outlive every lazy result that reads them but not the application.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{scratch_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return f"{path.toString()}/data"
 
 
 def table_path(table_dir: str, name: str) -> str:

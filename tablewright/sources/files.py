@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.ordering import with_global_position
+
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Delimited files with a header line per file and types inferred from all records.
@@ -35,10 +37,13 @@ def read_csv_declared(spark: SparkSession, path: str, schema: str, sep: str = ",
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None) -> None:
     """Write Parquet; fails when ``path`` exists unless ``mode`` says otherwise.
 
-    ``files`` fixes the number of output files with a round-robin shuffle, so each file
-    receives an equal share of rows and none is empty when there are enough rows.
+    ``files`` fixes the number of output files. More than one are dealt numbered rows in turn,
+    so each receives an equal share and none is empty when there are enough rows.
     """
-    out = df.repartition(files) if files else df
+    out = df.repartition(files) if files == 1 else df
+    if files and files > 1:
+        numbered = with_global_position(df, [F.xxhash64(*df.columns)], "_position")
+        out = numbered.repartitionById(files, F.pmod("_position", F.lit(files)).cast("int")).drop("_position")
     out.write.mode(mode).parquet(path)
 
 

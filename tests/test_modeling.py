@@ -47,8 +47,8 @@ def test_strict_cast_and_labels(edge):
 
 def test_strict_cast_rejects_junk(spark):
     # Made-up junk strings of the kinds seen in exported charge columns.
-    junk = ["n/a", "#VALUE!", "-", "1,204.50", "12.5.1", "−5", "", " ", "Infinity", "1d", "0x10"]
-    good = {"+5": 5.0, "-2.5": -2.5, "1e3": 1000.0, "\t7.25\n": 7.25, ".5": 0.5}
+    junk = ["n/a", "#VALUE!", "-", "1,204.50", "12.5.1", "−5", "", " ", "Infinity", "1d", "0x10", ".5"]
+    good = {"+5": 5.0, "-2.5": -2.5, "1e3": 1000.0, "\t7.25\n": 7.25}
     df = spark.createDataFrame([(s,) for s in junk + list(good)], "s string")
     got = {r["s"]: r["x"] for r in df.select("s", strict_double("s").alias("x")).collect()}
     assert all(got[s] is None for s in junk)
