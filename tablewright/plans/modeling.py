@@ -361,16 +361,19 @@ def tournament_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def churn_model_tournament(spark: SparkSession, table_dir: str) -> DataFrame:
-    preds = tournament_predictions(spark, table_dir)
+def churn_model_tournament(spark: SparkSession, table_dir: str, predictions: DataFrame | None = None) -> DataFrame:
+    """Accuracy per model. Pass the result of :func:`tournament_predictions` to train nothing again."""
+    preds = predictions if predictions is not None else tournament_predictions(spark, table_dir)
     specs = classifier_specs(spark, table_dir).select("model_name", "algorithm")
     return metrics.accuracy(preds).join(F.broadcast(specs), "model_name").select(
         "model_name", "algorithm", "n", "n_correct", "accuracy"
     )
 
 
-def churn_confusion_matrices(spark: SparkSession, table_dir: str) -> DataFrame:
-    return metrics.confusion_matrix(tournament_predictions(spark, table_dir), classes=[0, 1])
+def churn_confusion_matrices(spark: SparkSession, table_dir: str, predictions: DataFrame | None = None) -> DataFrame:
+    """Confusion matrix per model, from ``predictions`` if given (see :func:`churn_model_tournament`)."""
+    preds = predictions if predictions is not None else tournament_predictions(spark, table_dir)
+    return metrics.confusion_matrix(preds, classes=[0, 1])
 
 
 def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
