@@ -38,6 +38,8 @@ BUCKETS = 1 << 22
 FREQUENT = 24
 CHUNK_SETS = 384
 CHUNK_SHINGLES = 300_000
+#: How often groups of candidates are merged into the group of their least member; any number gives the same links.
+GROUPING_STEPS = 2
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -259,19 +261,19 @@ def _meetings(sets: DataFrame) -> DataFrame:
     of a group meet, and so do those of two groups that share as many signatures as any two
     similar sets in them must. The grouping only saves comparisons; it loses no similar pair.
     """
-    hits = sets.select("set_id", F.explode("signatures").alias("signature"))
-    for _ in range(2):
-        hits = stored(_shared(hits, "set_id"), "shared-signatures").drop("low")
-        found = hits.groupBy("set_id").agg(F.count(F.lit(1)).alias("found"))
-        hits = hits.join(found.join(sets.select("set_id", "least"), "set_id").where("found >= least").select("set_id"), "set_id")
+    hits = stored(_shared(sets.select("set_id", F.explode("signatures").alias("signature")), "set_id"), "shared-signatures").drop("low")
+    found = hits.groupBy("set_id").agg(F.count(F.lit(1)).alias("found"))
+    hits = hits.join(found.join(sets.select("set_id", "least"), "set_id").where("found >= least").select("set_id"), "set_id")
     hits = stored(_shared(hits, "set_id"), "shared-signatures")
 
     known = stored(hits.select("set_id").distinct().join(sets.select("set_id", "n", "least"), "set_id"), "candidates")
     close = hits.groupBy("set_id", "low").agg(F.count(F.lit(1)).alias("found")).join(known, "set_id").where("found >= least")
-    roots = connected_components(close.select(F.col("set_id").alias("a"), F.col("low").alias("b")))
-    groups = stored(
-        known.join(roots, known["set_id"] == roots["node"], "left").select("set_id", "n", "least", F.coalesce("root", "set_id").alias("root")), "groups"
-    )
+    # A set joins the least set close to it, and that one's least, and so on for a few steps.
+    nearest = known.join(close.groupBy("set_id").agg(F.min("low").alias("low")), "set_id", "left")
+    groups = stored(nearest.select("set_id", "n", "least", F.coalesce("low", "set_id").alias("root")), "groups")
+    for _ in range(GROUPING_STEPS):
+        above = groups.select(F.col("set_id").alias("root"), F.col("root").alias("next"))
+        groups = stored(groups.join(above, "root").select("set_id", "n", "least", F.col("next").alias("root")), "groups")
     parts = F.ceil(F.greatest(F.count(F.lit(1)) / CHUNK_SETS, F.sum("n") / CHUNK_SHINGLES))
     sizes = stored(groups.groupBy("root").agg(parts.alias("parts"), F.min("least").alias("least")), "group-sizes")
 
