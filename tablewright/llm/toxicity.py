@@ -68,21 +68,42 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total + self.intercept, -40, 40)))
 
 
-def _associated_terms(row: np.ndarray, term: np.ndarray, kind: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+def _sample_terms(sample: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(row, term hash, whether it is a word beginning), each pair once, for a few texts at a time."""
+    done = 0
+    for batch in sample.select(["text"]).to_batches():
+        for part, data, offsets in text_chunks(batch):
+            for kind, (row, term) in enumerate(_term_hashes(data, offsets)):
+                order = np.lexsort((term, row))
+                row, term = row[order], term[order]
+                new = np.append(True, (row[1:] != row[:-1]) | (term[1:] != term[:-1]))[: len(row)]
+                yield row[new] + done, term[new], np.full(new.sum(), kind > 0)
+            done += part.num_rows
+
+
+def _associated_terms(sample: pa.Table, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
     """Presence pairs (row, term index) of terms tied to toxic texts, with the terms' hashes and kinds.
 
     A term counts if its log-likelihood ratio exceeds what the luckiest of all tested terms reaches.
+    The first pass keeps counts per term only, the second the pairs of chosen terms, so the
+    driver never holds all pairs.
     """
-    terms, first, index = np.unique(term, return_index=True, return_inverse=True)
-    in_toxic = np.bincount(index, toxic[row], len(terms))
-    total = np.bincount(index, minlength=len(terms))
+    terms, counts = np.zeros(0, np.uint64), np.zeros((3, 0))
+    for row, term, is_pattern in _sample_terms(sample):
+        every, index = np.unique(np.concatenate([terms, term]), return_inverse=True)
+        new = np.concatenate([counts, [np.ones(len(term)), toxic[row], is_pattern]], axis=1)
+        terms, counts = every, np.stack([np.bincount(index, c, len(every)) for c in new])
+    total, in_toxic, patterns = counts
     base, share = toxic.mean(), in_toxic / total
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = np.nan_to_num(in_toxic * np.log(share / base)) + np.nan_to_num((total - in_toxic) * np.log((1 - share) / (1 - base)))
     chosen = (share > max(0.9, base)) & (ratio > np.log(max((total >= 3).sum(), 1)) + 2)
-    new = np.cumsum(chosen) - 1
-    pairs = chosen[index]
-    return row[pairs], new[index[pairs]], terms[chosen], kind[first[chosen]]
+    found, rows, indexes = terms[chosen], [np.zeros(0, int)], [np.zeros(0, int)]
+    for row, term, _ in _sample_terms(sample):
+        held = np.isin(term, found)
+        rows.append(row[held])
+        indexes.append(np.searchsorted(found, term[held]))
+    return np.concatenate(rows), np.concatenate(indexes), found, patterns[chosen] > 0
 
 
 def label_posteriors(votes: np.ndarray, start: np.ndarray, rounds: int = 20) -> np.ndarray:
@@ -111,18 +132,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_c
     toxic = sample["label"].to_numpy().astype(float)
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -40.0)
-    rows, terms, kinds, done = [], [], [], 0
-    for batch in sample.select(["text"]).to_batches():
-        for part, data, offsets in text_chunks(batch):
-            for kind, (row, term) in enumerate(_term_hashes(data, offsets)):
-                order = np.lexsort((term, row))
-                row, term = row[order], term[order]
-                new = np.append(True, (row[1:] != row[:-1]) | (term[1:] != term[:-1]))[: len(row)]
-                rows.append(row[new] + done)
-                terms.append(term[new])
-                kinds.append(np.full(new.sum(), kind > 0))
-            done += part.num_rows
-    row, term, found, is_pattern = _associated_terms(np.concatenate(rows), np.concatenate(terms), np.concatenate(kinds), toxic)
+    row, term, found, is_pattern = _associated_terms(sample, toxic)
     # Terms are dealt to voters by hash, whole words and beginnings apart.
     voter = (found % np.uint64(VOTERS_PER_KIND)).astype(int) + VOTERS_PER_KIND * is_pattern
     votes = np.zeros((len(toxic), 2 * VOTERS_PER_KIND))
