@@ -98,7 +98,8 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tupl
     """
     n = len(shingles)
     misses = n - -(-n * percent // 100)
-    if misses == 0:
+    if n * 100 // percent == n:
+        # Not even a set with one shingle more is similar, so only an equal one is.
         return np.zeros(0, dtype=np.uint64), 1
     often = frequent[shingles & np.uint64(BUCKETS - 1)]
     rare = shingles[~often][: misses + 1 + _margin(n)]

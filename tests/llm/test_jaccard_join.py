@@ -62,6 +62,21 @@ def test_equals_brute_force(spark, monkeypatch, size, percent, frequent, chunk):
     assert got == brute(rows, size, percent)
 
 
+@pytest.mark.parametrize(("size", "percent", "frequent"), [(4, 85, 24), (5, 80, 24), (5, 80, 1)])
+def test_short_texts_with_a_word_added(spark, monkeypatch, size, percent, frequent):
+    monkeypatch.setattr(jaccard_join, "FREQUENT", frequent)
+    texts = []
+    for n in range(5, 13):
+        base = " ".join(f"w{n}x{i}" for i in range(n))
+        texts += [base, base + " more"]
+        other = " ".join(f"v{n}x{i}" for i in range(n))
+        texts += ["more " + other, other]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in jaccard_join.join_similar(docs, size, percent).collect()}
+    assert got == brute(rows, size, percent)
+
+
 def test_similar_sets_share_a_signature():
     draw = np.random.default_rng(3)
     for trial in range(400):
