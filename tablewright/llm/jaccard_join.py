@@ -136,8 +136,11 @@ def _unpacked(content: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
-def _compare(sets: list[dict], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Link counts and group roots of sets from one chunk, or between the sets of two chunks."""
+def _compare(meeting: int, sets: list[dict], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Link counts and group roots of a chunk's sets at its own meeting, else between two chunks.
+
+    A meeting of two chunks may lack one, as a chunk can be empty; the other's inner links are not its to count.
+    """
     sets = list({s["set_id"]: s for s in sets}.values())
     chunk = np.array([s["chunk"] for s in sets])
     arrays = [_unpacked(s["shingles"]) for s in sets]
@@ -159,7 +162,7 @@ def _compare(sets: list[dict], percent: int) -> tuple[np.ndarray, np.ndarray, np
     common = common.astype(np.int64)
     linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
     np.fill_diagonal(linked, False)
-    if len(np.unique(chunk)) > 1:
+    if (chunk != meeting).any():
         linked &= chunk[:, None] != chunk
     ids = np.array([s["set_id"] for s in sets])
     copies = np.array([s["copies"] for s in sets])
@@ -223,7 +226,7 @@ def join_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                ids, roots, links = _compare(batch.slice(k, 1).to_pylist()[0]["sets"], percent)
+                ids, roots, links = _compare(**batch.slice(k, 1).to_pylist()[0], percent=percent)
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(roots, pa.int64()), pa.array(links, pa.int64())], ["a", "b", "links"])
 
     members = _meetings(sets).join(sets, "set_id").select("first_doc", "set_id", "copies", "chunk", "meetings")
@@ -234,7 +237,7 @@ def join_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
         .groupBy("meeting")
         .agg(F.collect_list("one").alias("sets"))
     )
-    links = stored(gathered.select("sets").mapInArrow(compare, "a long, b long, links long"), "links")
+    links = stored(gathered.select("meeting", "sets").mapInArrow(compare, "a long, b long, links long"), "links")
 
     roots = connected_components(links)
     groups = sets.join(roots, sets["set_id"] == roots["node"], "left").select("set_id", "first_doc", "copies", F.coalesce("root", "set_id").alias("root"))
@@ -257,6 +260,8 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
 def _meetings(sets: DataFrame) -> DataFrame:
     """For every set that may have a similar one: its ``chunk``, and the ``meetings`` at which it is compared.
 
+    A chunk's own meeting, where its sets are compared with each other, has the chunk's number.
+
     Sets that share enough signatures with one of their number form a group. Most groups are a few
     copies and one chunk; a large group is dealt to as many chunks as its size demands. All chunks
     of a group meet, and so do those of two groups that share as many signatures as any two
@@ -286,13 +291,13 @@ def _meetings(sets: DataFrame) -> DataFrame:
     own = sizes.select("root", F.col("root").alias("other"), F.col("parts").alias("other_parts"))
     partners = own.unionByName(near).groupBy("root").agg(F.collect_list(F.struct("other", "other_parts")).alias("partners"))
 
-    def meeting(partner: Column, part: Column) -> Column:
-        mine, theirs = F.struct(F.col("root").alias("group"), F.col("part").alias("part")), F.struct(partner["other"].alias("group"), part.alias("part"))
+    def meeting(group: Column, part: Column) -> Column:
+        mine, theirs = F.struct(F.col("root").alias("group"), F.col("part").alias("part")), F.struct(group.alias("group"), part.alias("part"))
         return F.xxhash64(F.least(mine, theirs), F.greatest(mine, theirs))
 
-    every = F.transform("partners", lambda p: F.transform(F.sequence(F.lit(0).cast("long"), p["other_parts"] - 1), lambda i: meeting(p, i)))
+    every = F.transform("partners", lambda p: F.transform(F.sequence(F.lit(0).cast("long"), p["other_parts"] - 1), lambda i: meeting(p["other"], i)))
     placed = groups.join(sizes.select("root", "parts"), "root").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")))
-    return placed.join(partners, "root").select("set_id", F.xxhash64("root", "part").alias("chunk"), F.flatten(every).alias("meetings"))
+    return placed.join(partners, "root").select("set_id", meeting(F.col("root"), F.col("part")).alias("chunk"), F.flatten(every).alias("meetings"))
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -77,6 +77,18 @@ def test_short_texts_with_a_word_added(spark, monkeypatch, size, percent, freque
     assert got == brute(rows, size, percent)
 
 
+def test_links_count_once_when_few_long_texts_fill_many_chunks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CHUNK_SHINGLES", 60)
+    texts = []
+    for n in range(16):
+        base = [f"w{n}x{i}" for i in range(80)]
+        texts += [" ".join(base), " ".join([*base, "more"])]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in jaccard_join.join_similar(docs).collect()}
+    assert got == brute(rows, 5, 80)
+
+
 def test_similar_sets_share_a_signature():
     draw = np.random.default_rng(3)
     for trial in range(400):
