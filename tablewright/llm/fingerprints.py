@@ -61,7 +61,8 @@ class Lexicon:
                 # The sparsest non-empty subset: ranks with as many leading zero bits as the least one.
                 least = ranks.min(axis=0)
                 limit = np.exp2(np.floor(np.log2(least.astype(np.float64) + 1.0)) + 1)
-                kept = np.sort(np.where(ranks < limit, ranks, 0), axis=0)[-8:]
+                inside = ranks < limit
+                kept = np.sort(np.where(inside, ranks, 0), axis=0)[-inside.sum(axis=0).max() :]
                 sums = np.zeros(REPLICAS, dtype=np.uint64)
                 for row in kept:
                     sums = mix(sums ^ row) if row.any() else sums

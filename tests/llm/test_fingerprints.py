@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+import numpy as np
+
 from tablewright.llm import fingerprints as fp
 
 
@@ -31,6 +33,23 @@ def test_neighbours_and_edits_against_a_plain_loop(spark):
     assert all(separate[i] == r.fingerprint for i, r in got.items())
 
 
+def test_every_term_of_a_subset_counts():
+    lexicon, tried = fp.Lexicon(np.ones(fp.BUCKETS, dtype=bool)), 0
+    for _, text in corpus():
+        words = sorted(set(text.split()))
+        terms = np.array([fp._terms(np.frombuffer(w.encode(), np.uint8), np.array([0, len(w)]))[0][0] for w in words])
+        ranks = fp.mix(terms[:, None] ^ fp._SEEDS)
+        least = ranks.min(axis=0)
+        for k in range(fp.REPLICAS):
+            # Terms with as many leading zero bits as the least one form the subset.
+            if sum(int(r).bit_length() == int(least[k]).bit_length() for r in ranks[:, k]) > 8:
+                fewer = [w for w, r in zip(words, ranks[:, k], strict=True) if r != least[k]]
+                whole, cut = lexicon.fingerprints([" ".join(words).encode(), " ".join(fewer).encode()])
+                assert whole[k] != cut[k]
+                tried += 1
+    assert tried
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b")], "doc_id long, text string")
     lexicon = fp.build_lexicon(docs)
