@@ -27,9 +27,9 @@ CORE_SHARE = 0.75
 STEPS = 3
 #: Chi-squared quantile of a clean row in a million, and the median, for five statistics.
 CUTOFF, MEDIAN = 36.0, 4.351
-#: Least standard deviation of each statistic: the effect of one odd line in a short text, and
-#: for repeated words that of one repeated passage.
-FLOORS = [0.05, 0.05, 0.05, 0.15, 0.05]
+#: Least standard deviation of each statistic: the effect of one odd line in a short text. For
+#: repeated words it lets a repeated passage pass, but not a third of a text where others repeat nothing.
+FLOORS = [0.05, 0.05, 0.05, 0.1, 0.05]
 _SPACES = " \t\n\u000b\f\r"
 _X = ["x0", "x1", "x2", "x3", "x4"]
 

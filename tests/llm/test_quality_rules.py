@@ -44,6 +44,18 @@ def test_outliers_are_rejected_and_clean_texts_kept(spark):
     assert qr.judge_quality(docs.limit(0)).collect() == []
 
 
+def test_repeated_words_alone_reject_a_text(spark):
+    draw = random.Random(6)
+    words = ["".join(draw.choices("etaoinshrdlu", k=draw.randint(2, 8))) for _ in range(3000)]
+    texts = [draw.sample(words, 100) for _ in range(300)]
+    repeats = draw.sample(words, 78)
+    texts.append(repeats + repeats[:22])
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r for r in qr.judge_quality(docs).collect()}
+    assert got[300].n_repeat_words == 44 and got[300].n_words == 100 and not got[300].base_failed
+    assert [i for i, r in got.items() if not r.kept] == [300]
+
+
 def test_main_path_is_native(spark):
     docs = spark.createDataFrame([(1, "a b", "en", "s")], "doc_id long, text string, lang string, source string")
     plan = qr.text_counts(docs)._jdf.queryExecution().toString()
