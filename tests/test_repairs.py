@@ -50,3 +50,20 @@ def test_stored_metrics_against_all_pairs(spark):
     auc = sum((a > b) + (a == b) / 2 for a in ones for b in zeros) / len(ones) / len(zeros)
     assert abs(got["m"].auc - auc) < 1e-12 and got["m"].tn + got["m"].fp + got["m"].fn + got["m"].tp == got["m"].n == 41
     assert got["flat"].auc == 0.5 and got["flat"].precision is None and got["one"].auc is None
+
+
+def test_running_count_of_one_model_is_spread_over_tasks(spark):
+    scored = spark.range(4000).selectExpr("'m' model_name", "id / 4000 score", "1L ones", "id % 3 zeros")
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        rows = metrics.with_zeros_below(scored, "model_name").selectExpr("*", "spark_partition_id() task").collect()
+    finally:
+        spark.conf.set(name, before)
+    assert len({r.task for r in rows}) > 1
+    running = 0
+    for r in sorted(rows, key=lambda r: r.score):
+        assert r.zeros_below == running
+        running += r.zeros
+    assert len(rows) == 4000
