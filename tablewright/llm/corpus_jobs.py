@@ -1,7 +1,7 @@
 """The text operators applied to a folder of tables, each ``job(spark, table_dir) -> DataFrame``.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars) and ``labels`` (doc_id,
-quality, toxic). Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id,
+quality, toxic) and ``benchmark`` (item_id, text). Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import byte_bpe, fingerprints, jaccard_join, mixing, quality_neighbours, quality_rules, repeated_passages, secret_scan, token_files, toxicity
+from tablewright.llm import (
+    benchmark_overlap,
+    byte_bpe,
+    fingerprints,
+    jaccard_join,
+    mixing,
+    quality_neighbours,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    source_divergence,
+    token_files,
+    toxicity,
+)
 from tablewright.session import new_run_dir, table_path
 
 TOXIC_FROM, GOOD_FROM = 0.3, 0.7
@@ -93,3 +106,22 @@ def compare_fingerprints(spark: SparkSession, table_dir: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, table_dir: str) -> DataFrame:
     """Text statistics of every document, and whether limits and outlier tests keep it."""
     return quality_rules.judge_quality(_documents(spark, table_dir))
+
+
+def mark_benchmark_passages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, how much of them, and of which items."""
+    benchmark = spark.read.parquet(table_path(table_dir, "benchmark"))
+    found = benchmark_overlap.find_benchmark_passages(_documents(spark, table_dir), benchmark)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def audit_sources(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far the vocabularies of the sources lie apart within each language, and by which terms."""
+    return source_divergence.compare_sources(_documents(spark, table_dir))
