@@ -37,10 +37,10 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
         offsets.append((row["_part"], running))
         running += row["_n"]
     if not offsets:
-        return df.withColumn(name, F.lit(None).cast("int")).limit(0)
+        return df.withColumn(name, F.lit(None).cast("long")).limit(0)
     offset_df = spark.createDataFrame(offsets, "_part int, _offset long")
     return (
         numbered.join(F.broadcast(offset_df), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_local") + 1))
         .drop("_part", "_local", "_offset")
     )

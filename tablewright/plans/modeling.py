@@ -13,7 +13,9 @@ preparation to rerun.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -273,22 +275,40 @@ def knn_classifier(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame
     return _with_rows(prepared, classifiers.out_of_fold_predictions(prepared, spec, FOLDS))
 
 
-def knn_classifier_approx(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame:
-    """Out-of-fold kNN searching only each row's own block and, if that is short, its ring.
-
-    Rows whose buckets hold no other-fold candidate get the majority label of all rows.
-    """
-    prepared = prepare(spark, table_dir)
-    table = prepared.table
+def _search_sides(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every prepared row as a query and as a candidate of one search."""
     queries = table.select(F.lit(0).alias("problem"), F.col("row_id").alias("qid"), "fold", "codes", "nums")
     candidates = table.select(
         F.lit(0).alias("problem"), F.col("row_id").alias("cid"), F.col(KEY).alias("key"), "label", "fold", "codes", "nums"
     )
-    neighbours = knn.nearest_neighbours(queries, candidates, k, approximate=True)
-    pred = knn.vote(neighbours).select(F.col("qid").alias("row_id"), "prediction")
-    majority = table.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
-    return table.join(pred, "row_id", "left").select(
-        KEY, "label", "fold", F.coalesce("prediction", F.lit(majority)).cast("int").alias("prediction")
+    return queries, candidates
+
+
+def knn_classifier_approx(spark: SparkSession, table_dir: str, k: int = 5, blocking_columns: int = 8) -> DataFrame:
+    """Out-of-fold kNN that compares each row only with the rows it is sorted next to."""
+    table = prepare(spark, table_dir).table
+    neighbours = knn.nearest_neighbours(*_search_sides(table), k, approximate=True, blocking_columns=blocking_columns)
+    return _with_rows(table, knn.vote(neighbours).withColumnRenamed("qid", "row_id"))
+
+
+def knn_recall(spark: SparkSession, table_dir: str, k: int = 5, blocking_columns: Sequence[int] = (4, 6, 8)) -> DataFrame:
+    """Share of the exact neighbours that the approximate search finds, per fold and number of blocking columns.
+
+    A found row counts when it is no farther away than the farthest exact neighbour, so another
+    row at the same distance is no miss.
+    """
+    table = prepare(spark, table_dir).table
+    sides = _search_sides(table)
+    exact = knn.nearest_neighbours(*sides, k).groupBy("qid").agg(F.count(F.lit(1)).alias("n"), F.max("dkey").alias("farthest"))
+    exact = _written(spark, table.select(F.col("row_id").alias("qid"), "fold").join(exact, "qid", "left"), "exact-neighbours")
+    parts = []
+    for columns in blocking_columns:
+        found = knn.nearest_neighbours(*sides, k, approximate=True, blocking_columns=columns)
+        near = found.join(exact, "qid").where(F.col("dkey") <= F.col("farthest")).groupBy("fold").agg(F.count(F.lit(1)).alias("n_found"))
+        rows = exact.groupBy("fold").agg(F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_neighbours"))
+        parts.append(rows.join(near, "fold", "left").fillna(0, ["n_found"]).withColumn("blocking_columns", F.lit(columns)))
+    return reduce(DataFrame.unionByName, parts).select(
+        "fold", "blocking_columns", "n_rows", "n_neighbours", "n_found", F.try_divide("n_found", "n_neighbours").alias("recall")
     )
 
 

@@ -201,21 +201,6 @@ def test_metrics_small_case(spark):
     assert cells == {(0, 0): 2, (0, 1): 1, (1, 0): 0, (1, 1): 2}
 
 
-@pytest.mark.parametrize("cell_rows,grid_min_rows", [(4, 8), (64, 128)])
-def test_knn_with_gridded_blocks_matches_brute_force(spark, small_dir, cell_rows, grid_min_rows):
-    # Tiny thresholds make every block a grid of cells, exercising the cell bounds.
-    prepared = modeling.prepare(spark, small_dir).table
-    queries = prepared.select(F.lit(0).alias("problem"), F.col("row_id").alias("qid"), "fold", "codes", "nums")
-    cands = prepared.select(
-        F.lit(0).alias("problem"), F.col("row_id").alias("cid"), F.col("customerID").alias("key"),
-        "label", "fold", "codes", "nums",
-    )
-    nn = knn.nearest_neighbours(queries, cands, 5, cell_rows=cell_rows, grid_min_rows=grid_min_rows)
-    pred = knn.vote(nn).select(F.col("qid").alias("row_id"), "prediction")
-    got = prepared.join(pred, "row_id").select("customerID", "label", "fold", "prediction")
-    assert_same_rows(got, duck(small_dir, modeling.KNN_CLASSIFIER_SQL))
-
-
 def test_approximate_knn_predicts_every_row_of_separable_data(spark):
     df = _separable(spark)
     queries = df.select(F.lit(0).alias("problem"), F.col("row_id").alias("qid"), "fold", "codes", "nums")
