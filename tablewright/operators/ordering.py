@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from tablewright.session import scratch_dir
 
 
-def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add ``name``: 1, 2, 3, ... in the given total order (ties broken arbitrarily)."""
+def with_global_position(df: DataFrame, order: Sequence[Column] = (), name: str = "position") -> DataFrame:
+    """Add ``name``: 1, 2, 3, ... in the given total order (ties broken arbitrarily).
+
+    Without an order the rows are numbered as they come, and nothing is sorted or shuffled.
+    """
     spark = df.sparkSession
     scratch_dir(spark)
     numbered = (
-        df.orderBy(*order)
+        (df.orderBy(*order) if order else df)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -17,18 +17,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.casting import binary_label, is_missing
+from tablewright.functions.casting import binary_label, is_missing, strict_double
 from tablewright.operators import classifiers, features, knn, metrics, validation
 from tablewright.plans.churn import DUCK_TOTAL_CHARGES, typed_churn
+from tablewright.plans.exports import customer_snapshot
 from tablewright.plans.tables import (
     CATEGORICAL,
     KEY,
     NUMERIC,
     POSITIVE,
     TARGET,
+    TEXT_NUMBER,
     churn_accounts,
     classifier_specs,
 )
@@ -56,25 +60,16 @@ def prepare(spark: SparkSession, table_dir: str, persist: bool = True) -> Prepar
     """
     filled = filled_churn(spark, table_dir)
     fitted = features.fit_features(filled, CATEGORICAL, NUMERIC)
-    base = [
+    rows = fitted.encode(filled).select(
         F.monotonically_increasing_id().alias("row_id"),
         KEY,
         binary_label(TARGET, POSITIVE).alias("label"),
         validation.hash_fold(KEY, FOLDS, SEED).alias("fold"),
-    ]
-    if not persist:
-        table = filled.select(
-            *base,
-            fitted.features().alias("features"),
-            fitted.codes().alias("codes"),
-            F.array(*fitted.scaled()).alias("nums"),
-        )
-        return Prepared(table, fitted)
-    path = new_run_dir(spark, "prepared")
-    filled.select(*base, fitted.codes().alias("codes"), F.array(*fitted.scaled()).alias("nums")).write.parquet(path)
-    table = spark.read.parquet(path)
-    table = table.select("row_id", KEY, "label", "fold", fitted.features_from_codes().alias("features"), "codes", "nums")
-    return Prepared(table, fitted)
+        "codes",
+        "nums",
+    )
+    table = _written(spark, rows, "prepared") if persist else rows
+    return Prepared(table.withColumn("features", fitted.features()), fitted)
 
 
 # --- filling, encoding, scaling -------------------------------------------------------
@@ -138,7 +133,7 @@ def missing_after_fill(spark: SparkSession, table_dir: str) -> DataFrame:
 def one_hot(spark: SparkSession, table_dir: str) -> DataFrame:
     filled = filled_churn(spark, table_dir)
     fitted = features.fit_features(filled, CATEGORICAL, NUMERIC)
-    return filled.select(KEY, fitted.dummies().alias("dummies"))
+    return fitted.encode(filled).select(KEY, fitted.dummies().alias("dummies"))
 
 
 def minmax_scale(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -156,9 +151,7 @@ def standard_scale(spark: SparkSession, table_dir: str) -> DataFrame:
 def feature_layout(spark: SparkSession, table_dir: str) -> DataFrame:
     filled = filled_churn(spark, table_dir)
     fitted = features.fit_features(filled, CATEGORICAL, NUMERIC)
-    return spark.createDataFrame(
-        fitted.layout(), "position int, feature string, source_column string, kind string"
-    )
+    return fitted.layout().drop("value")
 
 
 def assemble_vector(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -328,6 +321,17 @@ def linear_svm(spark: SparkSession, table_dir: str) -> DataFrame:
     return predictions_for_spec(spark, table_dir, "svm_linear")
 
 
+def cross_val_own_classifier(spark: SparkSession, table_dir: str, classifier: Estimator | None = None) -> DataFrame:
+    """Out-of-fold churn probabilities of a classifier of your own, by default a regularised logistic regression.
+
+    The default minimises the mean log loss plus 0.005 times the squared weights, without a penalty on the intercept.
+    """
+    default = LogisticRegression(regParam=0.01, elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-10)
+    prepared = prepare(spark, table_dir).table
+    scored = classifiers.cross_validate(prepared, classifier or default, FOLDS)
+    return prepared.join(scored, "row_id").select(KEY, "label", "fold", "probability", "prediction")
+
+
 def cross_val_predict_refit(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame:
     """Out-of-fold kNN where categories and ranges are learned from each fold's training rows."""
     filled = filled_churn(spark, table_dir).select(
@@ -338,23 +342,20 @@ def cross_val_predict_refit(spark: SparkSession, table_dir: str, k: int = 5) ->
         *CATEGORICAL,
         *NUMERIC,
     )
-    path = new_run_dir(spark, "filled")
-    filled.write.parquet(path)
-    filled = spark.read.parquet(path)
+    filled = _written(spark, filled, "filled")
+    # Which categories a fold's training rows lack is known from one pass; only the ranges are learned per fold.
+    fitted = features.fit_features(filled, CATEGORICAL, NUMERIC, fold="fold")
+    encoded = _written(spark, fitted.encode(filled), "encoded")
     queries, candidates = [], []
     for f in range(FOLDS):
-        train = filled.where(F.col("fold") != f)
-        fitted = features.fit_features(train, CATEGORICAL, NUMERIC)
-        encoded = [F.lit(f).alias("problem"), fitted.codes().alias("codes"), F.array(*fitted.scaled()).alias("nums")]
-        queries.append(filled.where(F.col("fold") == f).select(F.col("row_id").alias("qid"), "fold", *encoded))
-        candidates.append(
-            train.select(
-                F.col("row_id").alias("cid"), F.col(KEY).alias("key"), "label", "fold", *encoded
-            )
-        )
-    q, c = queries[0], candidates[0]
-    for i in range(1, FOLDS):
-        q, c = q.unionByName(queries[i]), c.unionByName(candidates[i])
+        train = encoded.where(F.col("fold") != f)
+        ranges = features.fit_ranges(train, NUMERIC)
+        scaled = F.array(*[features.minmax_expr(c, *ranges[c]) for c in NUMERIC]).alias("nums")
+        held_out = encoded.where(F.col("fold") == f)
+        problem = F.lit(f).alias("problem")
+        queries.append(held_out.select(problem, F.col("row_id").alias("qid"), "fold", F.col("held_out_codes").alias("codes"), scaled))
+        candidates.append(train.select(problem, F.col("row_id").alias("cid"), F.col(KEY).alias("key"), "label", "fold", "codes", scaled))
+    q, c = reduce(DataFrame.unionByName, queries), reduce(DataFrame.unionByName, candidates)
     pred = knn.knn_predict(q, c, k)
     return filled.join(pred.select(F.col("qid").alias("row_id"), "prediction"), "row_id").select(
         KEY, "label", "fold", "prediction"
@@ -396,6 +397,22 @@ def churn_confusion_matrices(spark: SparkSession, table_dir: str, predictions: D
     return metrics.confusion_matrix(preds, classes=[0, 1])
 
 
+def score_latest_customers(spark: SparkSession, table_dir: str, predictions: DataFrame | None = None) -> DataFrame:
+    """Churn prediction for every customer's latest exported record, by the most accurate classifier of the comparison.
+
+    The winner is fitted anew on the whole churn table. New records are encoded with that table's categories and
+    ranges: an unknown category has no indicator. Pass stored ``predictions`` to skip the comparison's training.
+    """
+    ranked = churn_model_tournament(spark, table_dir, predictions).join(classifier_specs(spark, table_dir).select("model_name", "spec_id"), "model_name")
+    winner = _spec(spark, table_dir, ranked.orderBy(F.desc("accuracy"), "spec_id").first()["model_name"])
+    prepared = prepare(spark, table_dir)
+    latest = customer_snapshot(spark, table_dir).withColumn(TEXT_NUMBER, strict_double(TEXT_NUMBER))
+    encoded = prepared.fitted.encode(features.fill_features(latest, CATEGORICAL, NUMERIC))
+    rows = _written(spark, encoded.select(F.monotonically_increasing_id().alias("row_id"), KEY, "codes", "nums"), "latest")
+    scored = classifiers.fit_and_predict(prepared.table, winner, rows.withColumn("features", prepared.fitted.features()))
+    return rows.join(scored, "row_id").select(KEY, F.lit(winner.model_name).alias("model_name"), "prediction")
+
+
 def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(spark, label)
     df.write.parquet(path)

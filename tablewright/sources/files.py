@@ -42,7 +42,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", files:
     """
     out = df.repartition(files) if files == 1 else df
     if files and files > 1:
-        numbered = with_global_position(df, [F.xxhash64(*df.columns)], "_position")
+        numbered = with_global_position(df, name="_position")
         out = numbered.repartitionById(files, F.pmod("_position", F.lit(files)).cast("int")).drop("_position")
     out.write.mode(mode).parquet(path)
 

@@ -66,8 +66,9 @@ def test_edge_missing_fill_scale_and_encode(edge):
     assert _by_id(scaled, "amount") == [0.25, 0.0, 1.0, 0.0, 0.0, 0.5]
     assert _by_id(scaled, "flat") == [0.0] * 6
     fitted = features.fit_features(filled, ["plan"], ["amount"])
-    assert [f for _, f, _, _ in fitted.layout()] == ["plan_A", "plan_B", "plan_U", "plan_x.y", "amount"]
-    dummies = filled.select("id", fitted.dummies().alias("d"))
+    names = [r["feature"] for r in fitted.layout().orderBy("position").collect()]
+    assert names == ["plan_A", "plan_B", "plan_U", "plan_x.y", "amount"]
+    dummies = fitted.encode(filled).select("id", fitted.dummies().alias("d"))
     assert all(sum(d) == 1 for d in _by_id(dummies, "d"))
 
 
@@ -118,9 +119,9 @@ def test_folds_match_sql(spark, odd_dir, job, sql):
 
 def test_prepared_features_follow_layout(spark, small_dir):
     prepared = modeling.prepare(spark, small_dir, persist=False)
-    layout = prepared.fitted.layout()
+    layout = prepared.fitted.layout().collect()
     rows = prepared.table.select("features").collect()
-    n_dummies = sum(1 for _, _, _, kind in layout if kind == "categorical")
+    n_dummies = sum(1 for r in layout if r["kind"] == "categorical")
     assert all(len(r["features"]) == len(layout) for r in rows)
     assert all(0.0 <= v <= 1.0 for r in rows for v in r["features"])
     assert all(sum(r["features"][:n_dummies]) == 15 for r in rows)

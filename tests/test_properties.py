@@ -42,9 +42,10 @@ def test_folds_partition_keys_whatever_the_partitioning(spark, ks, parts):
 @given(values)
 def test_filled_dummies_sum_to_one(spark, vs):
     df = features.fill_categorical(spark.createDataFrame([(v,) for v in vs], "c string"), ["c"])
-    cats = features.fit_categories(df, ["c"])["c"]
+    fitted = features.fit_features(df, ["c"], [])
+    cats = [r["value"] for r in fitted.categories(0).orderBy("code").collect()]
     assert cats == sorted(set("U" if v is None else v for v in vs))
-    sums = [sum(r["d"]) for r in df.select(F.array(*features.dummy_exprs("c", cats)).alias("d")).collect()]
+    sums = [sum(r["d"]) for r in fitted.encode(df).select(fitted.dummies().alias("d")).collect()]
     assert sums == [1] * len(vs)
 
 
