@@ -23,19 +23,25 @@ an empty table gives no files and no rows; extra input columns are ignored.
 
 from __future__ import annotations
 
+import json
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs as arrow_fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 240
+#: Ids per file, about: at two to four bytes each, a file is read back as one value of some 100 MB.
+FILE_IDS = 40_000_000
 MAGIC = 0x53_38_42_31
 NULL_ID = -(2**63)
 _ESCAPED = 1 << 31
@@ -119,45 +125,62 @@ def unpack(words: np.ndarray, table: np.ndarray, n_ids: int) -> np.ndarray:
 
 
 class WordwiseTokenizer:
-    """A tokenizer whose pre-tokenizer drops white space, applied to each distinct word once.
+    """A tokenizer whose pre-tokenizer drops white space, applied to each distinct piece of a word once.
 
-    Such a tokenizer gives a text the ids of its space-separated parts in sequence, so the
-    ids of frequent words are kept (at most ``keep`` of them) as little-endian 32-bit bytes.
-    Unknown words are encoded together, with a control character between them as a marker.
+    Such a tokenizer gives a text the ids of its space-separated words in sequence, so the ids of words are
+    kept (at most ``keep`` of them) as little-endian 32-bit bytes. An unknown word is first cut into pieces by the
+    tokenizer's own split pattern: ``Word``, ``word,`` and ``(word`` share one. Unknown pieces are encoded
+    together and told apart by the tokens that end a piece. Words with characters beyond extended Latin, whose normal
+    form is not their lower case, are encoded whole.
+
+    Names of special tokens inside a text are ordinary text.
     """
 
-    MARK = "\x01"
+    LATIN = re.compile("[!-~\u00a1-\u024f]+")
 
     def __init__(self, path: str, keep: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.mark = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
-        self.keep, self.known = keep, {"": b""}
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if self.MARK not in w]
-        if len(self.mark) != 1:
-            plain = []
-        for k in range(0, len(plain), 2000):
-            part = plain[k : k + 2000]
-            joined = f" {self.MARK} ".join(part)
-            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
-            cuts = np.flatnonzero(ids == self.mark[0])
-            content, starts, ends = ids.tobytes(), [0, *(cuts * 4 + 4).tolist()], [*(cuts * 4).tolist(), len(ids) * 4]
-            self.known.update(zip(part, [content[a:b] for a, b in zip(starts, ends, strict=True)], strict=True))
-        done = set(plain)
-        for w in words:
-            if w not in done:
-                self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        model = json.loads(self.tokenizer.to_str())
+        self.split = regex.compile(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        suffix, vocabulary = model["model"]["end_of_word_suffix"], self.tokenizer.get_vocab()
+        self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_end[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.keep, self.known, self.pieces = keep, {}, {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _learn_pieces(self, pieces: list[str]) -> None:
+        for k in range(0, len(pieces), 4000):
+            part = pieces[k : k + 4000]
+            ids = self._ids(" ".join(part))
+            ends = ((np.flatnonzero(self.is_end[ids]) + 1) * 4).tolist()
+            content = ids.tobytes()
+            self.pieces.update(zip(part, [content[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
+
+    def _learn(self, words: set[str]) -> None:
+        cut = {}
+        for word in words:
+            if self.LATIN.fullmatch(word):
+                lower = word.lower()
+                cut[word] = (lower,) if lower.isalpha() else self.split.findall(lower)
+            else:
+                self.known[word] = self._ids(word).tobytes()
+        self._learn_pieces(list(set().union(*cut.values()) - self.pieces.keys()))
+        pieces = self.pieces
+        for word, parts in cut.items():
+            self.known[word] = pieces[parts[0]] if len(parts) == 1 else b"".join([pieces[p] for p in parts])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > self.keep:
-            self.known = {"": b""}
-        missing = set().union(*parts) - self.known.keys()
-        self._learn(list(missing))
+            self.known = {}
+        if len(self.pieces) > self.keep:
+            self.pieces = {}
+        self._learn(set().union(*parts) - self.known.keys())
         get = self.known.__getitem__
         return [b"".join(map(get, p)) for p in parts]
 
@@ -176,8 +199,11 @@ def _open(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
 
 
-def write_shard(folder: str, name: str, parts: Iterator[tuple[list[int | None], list[bytes]]]) -> tuple[int, int]:
-    """Write documents' ids as one file; a retried task replaces the file by an equal one."""
+def write_shard(folder: str, name: str, parts: Iterator[tuple[list[int | None], list[bytes]]], file_ids: int = FILE_IDS) -> tuple[int, int]:
+    """Write documents' ids as one file; a retried task replaces the file by an equal one.
+
+    Takes no more parts once the file holds ``file_ids`` ids.
+    """
     filesystem, base = _open(folder)
     filesystem.create_dir(base, recursive=True)
     target, draft = posixpath.join(base, name), posixpath.join(base, f"_draft-{uuid.uuid4().hex}")
@@ -199,6 +225,8 @@ def write_shard(folder: str, name: str, parts: Iterator[tuple[list[int | None],
             if whole:
                 put(rest[:whole])
                 n_ids, rest = n_ids + whole, rest[whole:]
+            if n_ids >= file_ids:
+                break
         if len(rest):
             put(rest)
             n_ids += len(rest)
@@ -222,10 +250,10 @@ def read_shard(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return unpack(words, table, n_ids), docs[:n_docs], np.append(docs[n_docs:], n_ids)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 1) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 1, file_ids: int = FILE_IDS) -> DataFrame:
     """Tokenize ``docs(doc_id, text)`` into files below ``folder``; returns one row per file.
 
-    ``end_id`` closes every document. Files are named in ascending ``doc_id`` order. The
+    ``end_id`` closes every document, and a file is closed after about ``file_ids`` ids. Files are named in ascending ``doc_id`` order. The
     result is lazy: collect or write it to run the job.
     """
     end = np.array([end_id], "<u4").tobytes()
@@ -241,8 +269,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                     yield rows.column(0).to_pylist(), [e + end for e in tokenizer.encode(texts)]
 
         first = next((b for b in batches if b.num_rows), None)
-        if first is not None:
-            n_ids, n_docs = write_shard(folder, name := f"part-{part:07d}.ids", encoded(first))
+        parts = iter(()) if first is None else encoded(first)
+        for number, head in enumerate(parts):
+            name = f"part-{part:07d}-{number:05d}.ids"
+            n_ids, n_docs = write_shard(folder, name, chain([head], parts), file_ids)
             yield pa.RecordBatch.from_pylist([{"file": name, "n_ids": n_ids, "n_docs": n_docs}])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
