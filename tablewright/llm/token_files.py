@@ -129,14 +129,14 @@ class WordwiseTokenizer:
 
     Such a tokenizer gives a text the ids of its space-separated words in sequence, so the ids of words are
     kept (at most ``keep`` of them) as little-endian 32-bit bytes. An unknown word is first cut into pieces by the
-    tokenizer's own split pattern: ``Word``, ``word,`` and ``(word`` share one. Unknown pieces are encoded
-    together and told apart by the tokens that end a piece. Words with characters beyond extended Latin, whose normal
-    form is not their lower case, are encoded whole.
+    tokenizer's own split pattern: ``word``, ``word,`` and ``(word`` share one. Unknown pieces are encoded
+    together and told apart by the tokens that end a piece. Texts with characters beyond extended Latin, whose
+    normal form is not their lower case, have their words encoded whole.
 
     Names of special tokens inside a text are ordinary text.
     """
 
-    LATIN = re.compile("[!-~\u00a1-\u024f]+")
+    LATIN = re.compile("[\t\n\r -~\u00a1-\u024f]*")
 
     def __init__(self, path: str, keep: int = 600_000):
         from tokenizers import Tokenizer
@@ -148,7 +148,7 @@ class WordwiseTokenizer:
         suffix, vocabulary = model["model"]["end_of_word_suffix"], self.tokenizer.get_vocab()
         self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self.is_end[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.keep, self.known, self.pieces = keep, {}, {}
+        self.keep, self.known = keep, {"": b""}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
@@ -159,28 +159,30 @@ class WordwiseTokenizer:
             ids = self._ids(" ".join(part))
             ends = ((np.flatnonzero(self.is_end[ids]) + 1) * 4).tolist()
             content = ids.tobytes()
-            self.pieces.update(zip(part, [content[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
+            self.known.update(zip(part, [content[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
 
     def _learn(self, words: set[str]) -> None:
-        cut = {}
-        for word in words:
-            if self.LATIN.fullmatch(word):
-                lower = word.lower()
-                cut[word] = (lower,) if lower.isalpha() else self.split.findall(lower)
-            else:
-                self.known[word] = self._ids(word).tobytes()
-        self._learn_pieces(list(set().union(*cut.values()) - self.pieces.keys()))
-        pieces = self.pieces
-        for word, parts in cut.items():
-            self.known[word] = pieces[parts[0]] if len(parts) == 1 else b"".join([pieces[p] for p in parts])
+        """Keep the ids of lower-case Latin words."""
+        letters = {w for w in words if w.isalpha()}
+        cut = {w: (w[:-1], w[-1]) if w[-1] in ".,;:!?" and w[:-1].isalpha() else self.split.findall(w) for w in words - letters}
+        self._learn_pieces(list(letters.union(chain.from_iterable(cut.values())) - self.known.keys()))
+        get = self.known.__getitem__
+        self.known.update({w: b"".join(map(get, pieces)) for w, pieces in cut.items()})
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > self.keep:
-            self.known = {}
-        if len(self.pieces) > self.keep:
-            self.pieces = {}
-        self._learn(set().union(*parts) - self.known.keys())
+            # Words with punctuation are quickly put together again from their pieces.
+            letters = {w: ids for w, ids in self.known.items() if w.isalpha()}
+            self.known = {"": b""} | (letters if len(letters) < 0.7 * self.keep else {})
+        parts, latin, others = [], set(), set()
+        for text in texts:
+            plain = self.LATIN.fullmatch(text)
+            words = (text.lower() if plain else text).replace("\n", " ").split(" ")
+            parts.append(words)
+            (latin if plain else others).update(words)
+        for word in others - self.known.keys():
+            self.known[word] = self._ids(word).tobytes()
+        self._learn(latin - self.known.keys())
         get = self.known.__getitem__
         return [b"".join(map(get, p)) for p in parts]
 
