@@ -64,14 +64,14 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Rows per non-NULL value, ranked by count descending, ties by value ascending."""
     freq = _frequencies(df, column)
     ranked = with_global_position(freq, [F.col("n").desc(), F.col("value").asc()], "rank")
-    return ranked.select("rank", "value", "n")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "value", "n")
 
 
 def frequency_table(df: DataFrame, column: str) -> DataFrame:
     """Rows per non-NULL value, numbered in ascending value order."""
     freq = _frequencies(df, column)
     ordered = with_global_position(freq, [F.col("value").asc()], "position")
-    return ordered.select("position", "value", "n")
+    return ordered.select(F.col("position").cast("int").alias("position"), "value", "n")
 
 
 def filtered_group_count(df: DataFrame, predicate: Column, key: str, name: str) -> DataFrame:
