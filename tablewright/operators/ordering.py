@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.session import scratch_dir
@@ -47,3 +47,19 @@ def with_global_position(df: DataFrame, order: Sequence[Column] = (), name: str
         .withColumn(name, (F.col("_offset") + F.col("_local") + 1))
         .drop("_part", "_local", "_offset")
     )
+
+
+def with_total_before(df: DataFrame, group: str, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the group's rows that come earlier in ``order``, 0 for the first.
+
+    Expects one row per group and ``order``, without NULL in either. Rows are range-partitioned by both, so one
+    group spreads over many tasks. Each partition sums its own rows and adds the totals of the partitions before it.
+    """
+    scratch_dir(df.sparkSession)
+    ranged = df.repartitionByRange(group, order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(group, "_part").agg(F.sum(value).alias("_total"))
+    earlier = F.coalesce(F.sum("_total").over(before(group).orderBy("_part")), F.lit(0))
+    own = F.coalesce(F.sum(value).over(before(group, "_part").orderBy(order)), F.lit(0))
+    counted = ranged.withColumn("_own", own).join(totals.select(group, "_part", earlier.alias("_earlier")), [group, "_part"])
+    return counted.withColumn(name, F.col("_earlier") + F.col("_own")).drop("_part", "_own", "_earlier")

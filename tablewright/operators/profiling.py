@@ -337,11 +337,14 @@ def category_outcomes(df: DataFrame, columns: Sequence[str], predicate: Column)
 def duplicate_keys(df: DataFrame, key: Column, spelling: str) -> DataFrame:
     """Normalised keys held by two or more rows, with their spellings and distinct versions.
 
-    First collapse exact repeats per (key, full row) with partial aggregation, then count
-    per key: a hot key costs one row per distinct version, not one per repeat.
+    Keys are counted alone first, so full rows are shuffled for repeated keys only. These collapse
+    to one row per distinct version: a hot key costs its versions, not its repeats.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    versions = df.groupBy(key.alias("customer_key"), *cols).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = df.withColumn("customer_key", key)
+    repeated = keyed.groupBy("customer_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    rows = keyed.join(repeated.select("customer_key"), "customer_key", "left_semi")
+    versions = rows.groupBy("customer_key", *cols).agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy("customer_key")
         .agg(

@@ -321,14 +321,18 @@ def linear_svm(spark: SparkSession, table_dir: str) -> DataFrame:
     return predictions_for_spec(spark, table_dir, "svm_linear")
 
 
+def penalised_regression(penalty: float = 0.005) -> LogisticRegression:
+    """Logistic regression that adds ``penalty`` times the squared weights to the mean log loss."""
+    return LogisticRegression(regParam=2 * penalty, elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-10)
+
+
 def cross_val_own_classifier(spark: SparkSession, table_dir: str, classifier: Estimator | None = None) -> DataFrame:
     """Out-of-fold churn probabilities of a classifier of your own, by default a regularised logistic regression.
 
     The default minimises the mean log loss plus 0.005 times the squared weights, without a penalty on the intercept.
     """
-    default = LogisticRegression(regParam=0.01, elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-10)
     prepared = prepare(spark, table_dir).table
-    scored = classifiers.cross_validate(prepared, classifier or default, FOLDS)
+    scored = classifiers.cross_validate(prepared, classifier or penalised_regression(), FOLDS)
     return prepared.join(scored, "row_id").select(KEY, "label", "fold", "probability", "prediction")
 
 
@@ -365,12 +369,15 @@ def cross_val_predict_refit(spark: SparkSession, table_dir: str, k: int = 5) ->
 # --- the comparison -------------------------------------------------------------------
 
 
-def tournament_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Out-of-fold predictions of every spec on one fold assignment, written once."""
+def tournament_predictions(spark: SparkSession, table_dir: str, max_training_rows: int | None = None) -> DataFrame:
+    """Out-of-fold predictions of every spec on one fold assignment, written once.
+
+    ``max_training_rows`` bounds the rows that each tree, forest or linear model learns from; by default it learns from all.
+    """
     prepared = prepare(spark, table_dir).table
     parts = []
     for spec in classifiers.read_specs(classifier_specs(spark, table_dir)):
-        preds = classifiers.out_of_fold_predictions(prepared, spec, FOLDS)
+        preds = classifiers.out_of_fold_predictions(prepared, spec, FOLDS, max_training_rows=max_training_rows)
         parts.append(preds.select(F.lit(spec.model_name).alias("model_name"), "row_id", "prediction"))
     union = parts[0]
     for p in parts[1:]:

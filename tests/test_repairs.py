@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.lines import strip_carriage_return
 from tablewright.operators import classifiers, metrics, profiling
+from tablewright.operators.ordering import with_total_before
 from tablewright.plans import churn, streams
 from tablewright.sources import files
 
@@ -58,7 +59,7 @@ def test_running_count_of_one_model_is_spread_over_tasks(spark):
     before = spark.conf.get(name)
     spark.conf.set(name, "false")
     try:
-        rows = metrics.with_zeros_below(scored, "model_name").selectExpr("*", "spark_partition_id() task").collect()
+        rows = with_total_before(scored, "model_name", "score", "zeros", "zeros_below").selectExpr("*", "spark_partition_id() task").collect()
     finally:
         spark.conf.set(name, before)
     assert len({r.task for r in rows}) > 1
