@@ -2,17 +2,22 @@
 
 Every text is reduced to a few counts. Texts that break a fixed limit are rejected. The others
 become vectors of variance-stabilised shares, and each (language, source) group gets a
-minimum-covariance-determinant estimate: concentration steps refit mean and covariance to the
+minimum-covariance-determinant estimate. Concentration steps refit mean and covariance to the
 three quarters of the group that lie closest to the previous fit, so junk cannot widen the
-estimate that should expose it. Rows far from their group's centre are rejected.
+estimate that should expose it. They begin from the group's medians and from several small random
+subsets; the fit with the smallest determinant counts. Rows far from their group's centre are rejected.
+
+The same is done for each language and for all rows. A group's estimate is drawn towards that of its
+language, and this one towards that of all rows, as if the wider one held ``PRIOR_ROWS`` more rows. So a
+few rows are judged by what is usual around them and a large group by its own habits, without a size limit between.
 
 Only DataFrame functions run here. The counts are written once; each step then aggregates that
-narrow table with map-side partial results, so a hot source costs no more than any other.
+narrow table with map-side partial results, and joins rows only with written tables of one row per
+group, so a hot source costs no more than any other.
 
 Defined results for odd rows: null and empty texts have zero counts and fail the limits; null
-languages and sources are groups of their own; groups under ``MIN_GROUP`` rows are pooled by
-language and then over all, and a pool that is still smaller rejects nothing; repeated rows
-each give a row; an empty table gives no rows.
+languages and sources are groups of their own; repeated rows each give a row and count each time;
+texts may be of any length; extra columns are ignored; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -22,9 +27,11 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.tables import stored
 
-MIN_GROUP = 200
+PRIOR_ROWS = 200
 CORE_SHARE = 0.75
 STEPS = 3
+#: Random starting subsets per group, beside its medians, and the rows that each is expected to hold.
+DRAWN_STARTS, DRAWN_ROWS = 3, 30
 #: Chi-squared quantile of a clean row in a million, and the median, for five statistics.
 CUTOFF, MEDIAN = 36.0, 4.351
 #: Least standard deviation of each statistic: the effect of one odd line in a short text. For
@@ -32,6 +39,9 @@ CUTOFF, MEDIAN = 36.0, 4.351
 FLOORS = [0.05, 0.05, 0.05, 0.1, 0.05]
 _SPACES = " \t\n\u000b\f\r"
 _X = ["x0", "x1", "x2", "x3", "x4"]
+_PAIRS = [(i, j) for i in range(5) for j in range(i + 1)]
+_MEANS = [f"m{i}" for i in range(5)]
+_COVARIANCES = [f"c{i}{j}" for i, j in _PAIRS]
 
 
 def _count_of(text: str, characters: str) -> Column:
@@ -86,45 +96,85 @@ def _share(part: str, whole: str) -> Column:
     return F.asin(F.sqrt(F.least(F.col(part) / F.greatest(F.col(whole), F.lit(1)), F.lit(1.0))))
 
 
-def _grouped(counts: DataFrame) -> DataFrame:
-    """Add ``pool``, the group whose estimate judges a row (null: too few rows to judge)."""
-    own = F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"})
-    by_lang = F.to_json(F.struct("lang"), {"ignoreNullFields": "false"})
-    rows = counts.withColumn("pool", own)
-    for wider in (by_lang, F.lit("all"), F.lit(None).cast("string")):
-        small = rows.groupBy("pool").agg(F.count(F.lit(1)).alias("pool_rows")).where(F.col("pool_rows") < MIN_GROUP)
-        rows = (
-            rows.join(small, "pool", "left")
-            .withColumn("pool", F.when(F.col("pool_rows").isNotNull(), wider).otherwise(F.col("pool")))
-            .drop("pool_rows")
-        )
-    return rows
+def _groups() -> Column:
+    """The groups a row counts in: its language and source, its language, and all rows."""
+    name = lambda *columns: F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return F.array(name("lang", "source"), name("lang"), F.lit("all"))
 
 
-def _fit(rows: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance of each pool."""
-    pairs = [(i, j) for i in range(5) for j in range(i + 1)]
-    fit = rows.groupBy("pool").agg(
-        *[F.avg(x).alias(f"m{i}") for i, x in enumerate(_X)],
-        *[F.coalesce(F.covar_pop(_X[i], _X[j]), F.lit(0.0)).alias(f"c{i}{j}") for i, j in pairs],
+def _moments(rows: DataFrame, *keys: str) -> DataFrame:
+    """Means and covariances of the statistics."""
+    return rows.groupBy(*keys).agg(
+        *[F.avg(x).alias(m) for x, m in zip(_X, _MEANS, strict=True)],
+        *[F.coalesce(F.covar_pop(_X[i], _X[j]), F.lit(0.0)).alias(f"c{i}{j}") for i, j in _PAIRS],
     )
-    for i, j in pairs:
+
+
+def _factored(moments: DataFrame) -> DataFrame:
+    """Add the Cholesky factor of the covariance, each statistic having its least deviation."""
+    for i, j in _PAIRS:
         rest = F.col(f"c{i}{j}") + (FLOORS[i] ** 2 if i == j else 0.0)
         for k in range(j):
             rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
-        fit = fit.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(FLOORS[i] ** 2))) if i == j else rest / F.col(f"l{j}{j}"))
-    return fit.select("pool", *[f"m{i}" for i in range(5)], *[f"l{i}{j}" for i, j in pairs])
+        moments = moments.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(FLOORS[i] ** 2))) if i == j else rest / F.col(f"l{j}{j}"))
+    return moments
 
 
 def _distances(rows: DataFrame, fit: DataFrame) -> DataFrame:
-    """Add ``distance``, the squared Mahalanobis distance from the pool's centre."""
-    out = rows.join(fit, "pool", "left")
+    """Add ``distance``, the squared Mahalanobis distance from the centre of each fit of the row's group."""
+    out = rows.join(fit.drop(*_COVARIANCES), "group")
+    kept = [*rows.columns, *(c for c in fit.columns if c == "start")]
     for i, x in enumerate(_X):
         rest = F.col(x) - F.col(f"m{i}")
         for j in range(i):
             rest = rest - F.col(f"l{i}{j}") * F.col(f"z{j}")
         out = out.withColumn(f"z{i}", rest / F.col(f"l{i}{i}"))
-    return out.withColumn("distance", sum((F.col(f"z{i}") ** 2 for i in range(5)), F.lit(0.0))).select(*rows.columns, "distance")
+    return out.withColumn("distance", sum((F.col(f"z{i}") ** 2 for i in range(5)), F.lit(0.0))).select(*kept, "distance")
+
+
+def robust_moments(rows: DataFrame) -> DataFrame:
+    """The minimum-covariance-determinant estimate of every ``group``: its size ``n``, means and covariances.
+
+    ``rows`` holds ``doc_id``, ``group`` and the statistics ``x0`` to ``x4``.
+    """
+    middle = rows.groupBy("group").agg(
+        F.count(F.lit(1)).alias("n"), *[F.percentile_approx(x, 0.5).alias(m) for x, m in zip(_X, _MEANS, strict=True)]
+    )
+    middle = stored(middle, "group-medians")
+    unit = {f"{kind}{i}{j}": F.lit(float(i == j)) for kind in "cl" for i, j in _PAIRS}
+    draw = F.pmod(F.xxhash64("doc_id", "start"), F.lit(1 << 32)) * F.col("n") < DRAWN_ROWS * 2.0**32
+    starts = F.explode(F.sequence(F.lit(1), F.lit(DRAWN_STARTS))).alias("start")
+    drawn = rows.join(middle.select("group", "n"), "group").select("*", starts).where(draw)
+    fit = middle.drop("n").withColumn("start", F.lit(0)).withColumns(unit).unionByName(_factored(_moments(drawn, "group", "start")))
+    fit = stored(fit, "quality-fit")
+    for _ in range(STEPS):
+        measured = _distances(rows, fit)
+        core = stored(measured.groupBy("group", "start").agg(F.percentile_approx("distance", CORE_SHARE).alias("core")), "quality-core")
+        fit = stored(_factored(_moments(measured.join(core, ["group", "start"]).where("distance <= core"), "group", "start")), "quality-fit")
+    size = sum((F.log(f"l{i}{i}") for i in range(5)), F.lit(0.0))
+    best = fit.groupBy("group").agg(F.min(F.struct(size.alias("determinant"), "start", *_MEANS, *_COVARIANCES)).alias("best"))
+    return best.select("group", "best.*").drop("determinant", "start").join(middle.select("group", "n"), "group")
+
+
+def _weight(n: Column) -> Column:
+    """How much a group of ``n`` rows counts against the wider group."""
+    return n / (n + PRIOR_ROWS)
+
+
+def _drawn_together(groups: DataFrame, moments: DataFrame) -> DataFrame:
+    """Each group's moments mixed with those of its wider groups. ``groups`` holds the arrays of :func:`_groups`."""
+    own = moments.select([F.col(c).alias(f"own_{c}") for c in moments.columns])
+    mixed = groups.join(moments, F.col("groups")[2] == F.col("group"))
+    for i in (1, 0):
+        mixed = mixed.join(own, F.col("groups")[i] == F.col("own_group")).withColumn("w", _weight(F.col("own_n")))
+        away = [F.col(f"own_{m}") - F.col(m) for m in _MEANS]
+        # The covariance of a mixture also holds the distance between the two centres.
+        covariance = lambda c, i, j: F.col("w") * F.col(f"own_{c}") + (1 - F.col("w")) * (F.col(c) + F.col("w") * away[i] * away[j])
+        mixed = mixed.select(
+            "groups", *[(F.col(m) + F.col("w") * d).alias(m) for m, d in zip(_MEANS, away, strict=True)],
+            *[covariance(c, i, j).alias(c) for c, (i, j) in zip(_COVARIANCES, _PAIRS, strict=True)],
+        )
+    return mixed.select(F.col("groups")[0].alias("group"), *_MEANS, *_COVARIANCES)
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -141,21 +191,22 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         }
     )
     counts = stored(counts, "text-counts")
-    rows = stored(_grouped(counts.where("not base_failed")), "text-pools")
-    judged = rows.where("pool is not null")
-    # The first fit takes the rows nearest to the pool's medians.
-    middle = judged.groupBy("pool").agg(*[F.percentile_approx(x, 0.5).alias(f"m{i}") for i, x in enumerate(_X)])
-    unit = {f"l{i}{j}": F.lit(float(i == j)) for i in range(5) for j in range(i + 1)}
-    fit = stored(middle.withColumns(unit), "quality-fit")
-    for _ in range(STEPS):
-        measured = _distances(judged, fit)
-        core = measured.groupBy("pool").agg(F.percentile_approx("distance", CORE_SHARE).alias("core"))
-        fit = stored(_fit(measured.join(core, "pool").where("distance <= core")), "quality-fit")
-    measured = _distances(rows, fit)
-    # The core understates the spread; a clean pool's median distance sets the scale.
-    scale = measured.groupBy("pool").agg(F.greatest(F.percentile_approx("distance", 0.5) / MEDIAN, F.lit(1.0)).alias("scale"))
-    kept = F.coalesce(F.col("distance") <= CUTOFF * F.col("scale"), F.lit(True))
-    passed = measured.join(scale, "pool", "left").withColumn("kept", kept)
+    rows = counts.where("not base_failed").withColumn("groups", _groups())
+    moments = stored(robust_moments(rows.select("doc_id", *_X, F.explode("groups").alias("group"))), "group-moments")
+    groups = rows.select("groups").distinct()
+    fit = stored(_factored(_drawn_together(groups, moments)), "quality-fit")
+    measured = _distances(rows.withColumn("group", F.col("groups")[0]), fit)
+    # The core understates the spread; the median distance among clean rows sets the scale.
+    spread = F.greatest(F.percentile_approx("distance", 0.5) / MEDIAN, F.lit(1.0)).alias("spread")
+    spreads = measured.select("distance", F.explode("groups").alias("group")).groupBy("group").agg(F.count(F.lit(1)).alias("n"), spread)
+    spreads = stored(spreads, "group-spreads")
+    scale = groups
+    for i in range(3):
+        own = spreads.select(F.col("group").alias(f"group{i}"), F.col("spread").alias(f"spread{i}"), _weight(F.col("n")).alias(f"w{i}"))
+        scale = scale.join(own, F.col("groups")[i] == F.col(f"group{i}"))
+    mix = lambda i, wider: F.col(f"w{i}") * F.col(f"spread{i}") + (1 - F.col(f"w{i}")) * wider
+    scale = stored(scale.select(F.col("groups")[0].alias("group"), mix(0, mix(1, F.col("spread2"))).alias("scale")), "group-scales")
+    passed = measured.join(scale, "group").withColumn("kept", F.col("distance") <= CUTOFF * F.col("scale"))
     limits = counts.where("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
     columns = [c for c in counts.columns if c not in _X] + ["distance", "kept"]
     return passed.select(columns).unionByName(limits.select(columns))
