@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.tables import stored
+from tablewright.llm.tables import join_spread, stored
 from tablewright.llm.text_arrays import prefix_sums, string_hashes, text_chunks
 
 PART_PHRASES = 4096
@@ -170,8 +170,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).withColumn("text_id", F.xxhash64("text"))
     parsed = stored(_phrase_table(texts, length), "phrases")
 
-    seen = parsed.groupBy("trigger").agg(F.count(F.lit(1)).alias("n"), F.min("phrase").alias("low"), F.max("phrase").alias("high")).where("n > 1")
-    found = parsed.join(seen.select("trigger", (F.col("low") == F.col("high")).alias("whole")), "trigger")
+    seen = parsed.groupBy("trigger").agg(F.count(F.lit(1)).alias("n_trigger"), (F.min("phrase") == F.max("phrase")).alias("whole"))
+    found = join_spread(parsed, stored(seen.where("n_trigger > 1"), "repeated-triggers"), ["trigger"], "n_trigger")
     repeated = stored(
         found.groupBy("text_id", "trigger", "phrase", "start", "stop", "whole").agg(F.count(F.lit(1)).alias("n")), "repeated-phrases"
     )
@@ -213,7 +213,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     contents = divided.where("size(contents) > 0").select(F.explode("contents").alias("c")).select("c.*").dropDuplicates(["trigger", "phrase"])
     intervals = _intervals(distinct.select("trigger", "phrase", "n"), contents, length)
     span = lambda start, end: F.struct(start.cast("long").alias("start"), end.cast("long").alias("end")).alias("span")
-    partly = open_.join(intervals, ["trigger", "phrase"]).select("text_id", span(F.col("start") + F.col("low"), F.col("start") + F.col("high")))
+    intervals = stored(intervals.join(distinct.select("trigger", "phrase", F.col("n").alias("n_phrase")), ["trigger", "phrase"]), "repeated-intervals")
+    partly = join_spread(open_, intervals, ["trigger", "phrase"], "n_phrase").select("text_id", span(F.col("start") + F.col("low"), F.col("start") + F.col("high")))
     spans = (
         repeated.where("whole").select("text_id", span(F.col("start"), F.col("stop"))).unionByName(partly)
         .groupBy("text_id").agg(F.collect_list("span").alias("spans"))
