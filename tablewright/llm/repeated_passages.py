@@ -130,13 +130,14 @@ def _phrase_table(texts: DataFrame, length: int) -> DataFrame:
 
 def _intervals(distinct: DataFrame, contents: DataFrame, length: int) -> DataFrame:
     """``low`` and ``high``, the repeated interval of every distinct phrase that has one."""
-    parts = distinct.groupBy("trigger").agg(F.ceil(F.count(F.lit(1)) / PART_PHRASES).cast("int").alias("parts"))
+    sizes = stored(distinct.groupBy("trigger").agg(F.count(F.lit(1)).alias("n_phrases")), "trigger-sizes")
+    parts = sizes.withColumn("parts", F.ceil(F.col("n_phrases") / PART_PHRASES).cast("int"))
     own = F.pmod(F.xxhash64("phrase"), F.col("parts")).cast("int")
     # Every pair of parts meets once; with one part, that is the part itself.
     meetings = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")))
     groups = (
-        distinct.join(contents, ["trigger", "phrase"])
-        .join(parts, "trigger")
+        join_spread(distinct, parts, ["trigger"], "n_phrases")
+        .join(contents, ["trigger", "phrase"])
         .select("trigger", "phrase", "n", "content", F.explode(meetings).alias("meeting"))
         .groupBy("trigger", "meeting")
         .agg(F.collect_list(F.struct("phrase", "n", "content")).alias("group"))
