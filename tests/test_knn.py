@@ -94,3 +94,13 @@ def test_no_candidates(spark):
     df = spark.createDataFrame([(0, 1, "a", 1, 0, [0], [0.0]), (0, 2, "b", 0, 0, [0], [0.9])], SCHEMA)
     assert knn.nearest_neighbours(*sides(df), K).isEmpty()
     assert knn.nearest_neighbours(*sides(df.limit(0)), K).isEmpty()
+
+
+def test_units_are_sent_per_block_and_not_per_pair(spark):
+    units = spark.range(200).withColumnRenamed("id", "number")
+    pairs = units.select(F.col("number").alias("q")).crossJoin(units.select(F.col("number").alias("c")))
+    sent = knn._in_blocks(pairs, units.withColumn("is_query", F.lit(True)), units.withColumn("is_query", F.lit(False)))
+    counts = {r["is_query"]: r["count"] for r in sent.groupBy("is_query").count().collect()}
+    assert counts[True] <= 200 * 25 and counts[False] <= 200 * 25
+    blocks = sent.groupBy("q_block", "c_block").agg(F.count_if("is_query").alias("q"), F.count_if(~F.col("is_query")).alias("c"))
+    assert blocks.agg(F.sum(F.col("q") * F.col("c"))).first()[0] == 200 * 200
