@@ -21,11 +21,19 @@ def _churned():
     return F.col(TARGET) == F.lit(POSITIVE)
 
 
-def export_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Export files as they land, parsed with the declared schema, with their file name."""
+def export_stream(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Export files as they land, parsed with the declared schema, with their file name.
+
+    A batch is bounded by a number of files or by their size, in bytes. A size suits folders
+    where many small files arrive, since every batch has a fixed cost.
+    """
     reader = spark.readStream.schema(CHURN_SCHEMA_DDL).option("header", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     records = reader.csv(landing_dir)
     return records.select(F.col("_metadata.file_name").alias("file_name"), *records.columns)
 
@@ -37,10 +45,11 @@ def start_export_ingest(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append landed records to a Parquet table exactly once."""
     writer = (
-        export_stream(spark, landing_dir, max_files_per_trigger)
+        export_stream(spark, landing_dir, max_files_per_trigger, max_bytes_per_trigger)
         .writeStream.format("parquet")
         .option("path", table_dir)
         .option("checkpointLocation", checkpoint_dir)
@@ -83,9 +92,10 @@ def start_class_balance(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running records / churned / other counts over landed export files."""
-    records = export_stream(spark, landing_dir, max_files_per_trigger)
+    records = export_stream(spark, landing_dir, max_files_per_trigger, max_bytes_per_trigger)
     agg = records.agg(
         F.count(F.lit(1)).alias("n_records"), F.count_if(_churned()).cast("long").alias("n_churned")
     ).withColumn("n_other", F.col("n_records") - F.col("n_churned"))
