@@ -188,6 +188,7 @@ def other_fold_rates(df: DataFrame, columns: dict[str, str], label: str, fold: s
 
     ``columns`` maps a (filled) column to the name of its rate. A value without rows in other folds gets the share
     among all rows of other folds. A row's own fold never contributes, so its label cannot leak.
+    The rates are a written table: Spark knows its size, and can split the rows of a very frequent value over tasks.
     """
     total = df.groupBy(fold).agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("ones")).collect()
     overall = {r[fold]: (sum(o["n"] for o in total if o[fold] != r[fold]), sum(o["ones"] for o in total if o[fold] != r[fold])) for r in total}
@@ -200,6 +201,9 @@ def other_fold_rates(df: DataFrame, columns: dict[str, str], label: str, fold: s
         others = per_value.select(F.col(column).alias("_value"), F.transform("folds", lambda f: F.struct(
             f[fold].alias("fold"), F.try_divide(F.col("ones") - f["ones"], F.col("n") - f["n"]).alias("rate")
         )).alias("_rates"))
+        path = new_run_dir(df.sparkSession, "rates")
+        others.write.parquet(path)
+        others = df.sparkSession.read.schema(others.schema).parquet(path)
         own = F.filter("_rates", lambda r: r["fold"] == F.col(fold))[0]["rate"]
         df = df.join(others, F.col(column) == F.col("_value"), "left").withColumn(rate, F.coalesce(own, fallback)).drop("_value", "_rates")
     return df

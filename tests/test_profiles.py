@@ -97,3 +97,10 @@ def test_categories_confined_to_one_fold(spark, odd_dir):
                 seen["U" if r[column] is None else r[column]].append(fold_of(r["customerID"]))
             want |= {(f[0], column, v): len(f) for v, f in seen.items() if len(set(f)) == 1}
     assert {tuple(r)[:3]: r["n_rows"] for r in profiles.category_drift(spark, odd_dir).collect()} == want
+
+
+def test_rows_of_a_frequent_category_are_not_sorted_into_one_task(spark):
+    df = spark.range(1_000).selectExpr("if(id % 3 = 0, concat('t', id), 'U') AS town", "cast(id % 5 AS int) AS fold", "cast(id % 2 AS int) AS label")
+    plan = features.other_fold_rates(df, {"town": "rate"}, "label", "fold")._jdf.queryExecution().optimizedPlan().toString()
+    # The rates come from a table, so a join can split one value's rows or do without a shuffle.
+    assert "Aggregate" not in plan and "parquet" in plan
