@@ -27,7 +27,11 @@ def sparse_profile_features(spark: SparkSession, table_dir: str, layout_dir: str
     The layout (position, column and category of every feature) is written as a table of its own.
     """
     churn = features.fill_features(typed_churn(spark, table_dir), CATEGORICAL, NUMERIC)
-    filled = _with_profiles(spark, churn, table_dir)
+    # Learning the categories and ranges and encoding all read these rows, so they are joined once.
+    columns = [KEY, TARGET, *CATEGORICAL, *PROFILE, *NUMERIC]
+    path = new_run_dir(spark, "with-profiles")
+    _with_profiles(spark, churn, table_dir).select(columns).write.parquet(path)
+    filled = spark.read.parquet(path)
     fitted = features.fit_features(filled, CATEGORICAL + PROFILE, NUMERIC)
     layout = fitted.layout().select("position", F.col("source_column").alias("column"), F.col("value").alias("category"))
     layout.write.parquet(layout_dir or new_run_dir(spark, "feature-layout"))

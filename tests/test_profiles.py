@@ -104,3 +104,8 @@ def test_rows_of_a_frequent_category_are_not_sorted_into_one_task(spark):
     plan = features.other_fold_rates(df, {"town": "rate"}, "label", "fold")._jdf.queryExecution().optimizedPlan().toString()
     # The rates come from a table, so a join can split one value's rows or do without a shuffle.
     assert "Aggregate" not in plan and "parquet" in plan
+
+
+def test_profiles_are_joined_once(spark, small_dir):
+    plan = profiles.sparse_profile_features(spark, small_dir)._jdf.queryExecution().toString()
+    assert "account_profiles" not in plan and "with-profiles" in plan
