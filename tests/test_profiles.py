@@ -107,5 +107,6 @@ def test_rows_of_a_frequent_category_are_not_sorted_into_one_task(spark):
 
 
 def test_profiles_are_joined_once(spark, small_dir):
-    plan = profiles.sparse_profile_features(spark, small_dir)._jdf.queryExecution().toString()
-    assert "account_profiles" not in plan and "with-profiles" in plan
+    files = profiles.sparse_profile_features(spark, small_dir).inputFiles()
+    assert any("with-profiles" in file for file in files)
+    assert not any("account_profiles" in file for file in files)
