@@ -27,6 +27,17 @@ def test_wordwise_ids_equal_the_library(text):
     assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_encoding_does_not_walk_through_known_words():
+    class Known(dict):
+        def keys(self):
+            raise AssertionError("the cost of a text must not grow with the words seen before")
+
+    own = tf.WordwiseTokenizer(PATH)
+    own.known = Known(own.known)
+    for text in ("one (two) three", "two four", "naïve 漢字 one"):
+        assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_files_in_order(spark, tmp_dir):
     texts = ["Some  text\nhere", None, "", "one", "naïve \x01 mark", "word " * 900] * 40
     rows = [(None if i == 7 else (i * 37) % 211, t) for i, t in enumerate(texts)]
