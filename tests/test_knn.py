@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +105,14 @@ def test_units_are_sent_per_block_and_not_per_pair(spark):
     assert counts[True] <= 200 * 25 and counts[False] <= 200 * 25
     blocks = sent.groupBy("q_block", "c_block").agg(F.count_if("is_query").alias("q"), F.count_if(~F.col("is_query")).alias("c"))
     assert blocks.agg(F.sum(F.col("q") * F.col("c"))).first()[0] == 200 * 200
+
+
+def test_units_travel_compressed_and_unchanged():
+    rows = [
+        {"problem": 0, "is_query": False, "id": i, "fold": i % 5, "label": i % 2, "key": f"k{i:06d}", "codes": [i // 900] * 15, "nums": [i % 70 / 70, 0.0], "bound": 0.0}
+        for i in range(2_000)
+    ]
+    unit = pa.RecordBatch.from_pylist(rows, schema=knn._ROW_ARROW)
+    packed = knn.pack_rows(unit)
+    assert next(knn._unpack(iter([pa.RecordBatch.from_pylist([{"rows": packed}])]))).to_pylist() == rows
+    assert len(packed) < unit.nbytes / 5
