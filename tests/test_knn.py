@@ -59,6 +59,20 @@ def test_exact_search_on_skewed_rows(spark, unit_rows):
     assert found(knn.nearest_neighbours(*sides(df), K, unit_rows=unit_rows)) == plain_neighbours(rows)
 
 
+def test_candidates_that_are_the_queries(spark):
+    rows = skewed_rows()
+    df = spark.createDataFrame(rows, SCHEMA).repartition(6).withColumnRenamed("id", "cid")
+    assert found(knn.nearest_neighbours(None, df, K, unit_rows=50)) == plain_neighbours(rows)
+
+
+def test_units_are_numbered_where_they_lie(spark):
+    units = knn._written(spark.range(40).select((100 - F.col("id")).alias("at"), F.lit(b"rows").alias("rows")), "units")
+    numbered = knn._numbered(units)
+    assert [r["number"] for r in numbered.orderBy("at").collect()] == list(range(40))
+    plan = numbered.select("rows", "number")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
+
+
 def test_tasks_hold_bounded_units(spark, monkeypatch):
     sizes = []
     written = knn._written
