@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.classification import LinearSVC, NaiveBayes
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from tablewright.operators import classifiers
@@ -61,3 +62,13 @@ def test_latest_customers_are_scored_by_the_winner(spark, small_dir):
     best_tree = predictions.where("model_name != 'knn_5'")
     trees = modeling.score_latest_customers(spark, small_dir, best_tree)
     assert trees.where("model_name = 'tree_shallow'").count() == len(rows)
+
+
+def test_vectors_are_stored_once_and_sparse(spark):
+    rows = [(i, i % 2, i % 3, [0.0] * 30 + [i / 7]) for i in range(12)]
+    prepared = spark.createDataFrame(rows, "row_id long, label int, fold int, features array<double>")
+    vectors = classifiers._vectors(prepared, "row_id", "fold")
+    assert vectors.inputFiles() and "UDF" not in vectors._jdf.queryExecution().executedPlan().toString()
+    got = {r["row_id"]: r["fv"] for r in vectors.collect()}
+    assert all(isinstance(v, SparseVector) and v.toArray().tolist() == rows[i][3] for i, v in got.items()) and len(got) == 12
+    assert classifiers._vectors(prepared.limit(0), "row_id").count() == 0
